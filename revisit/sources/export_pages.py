@@ -1,0 +1,184 @@
+"""Landing of paged CSV export responses.
+
+Each response row holds one page of an export download as CSV text.  Landing:
+
+1. keeps successful responses (HTTP 200);
+2. resolves each run to its logical download: a run that resumes an
+   interrupted run belongs to the download of that run, transitively;
+3. splits every page body into records (one small pandas helper per batch of
+   pages: CSV quoting lets records span lines, which Spark's line-based
+   ``from_csv`` cannot follow);
+4. maps fields to columns by their trimmed header name, so reordered or padded
+   headers land in the right columns, and turns missing-value tokens into null;
+5. numbers the rows of each download by (request offset, line in page) with a
+   running sum of per-page counts, so only one row per page is ever ordered.
+
+A page whose header names a column that the first page of its download lacks
+fails the landing with the page named.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from revisit.functions import NULL_TOKENS, null_if_token
+
+# Fields of an export record, in landed column order.
+EXPORT_FIELDS = (
+    "camis",
+    "dba",
+    "boro",
+    "building",
+    "street",
+    "zipcode",
+    "phone",
+    "cuisine_description",
+    "inspection_date",
+    "action",
+    "violation_code",
+    "violation_description",
+    "critical_flag",
+    "score",
+    "grade",
+    "record_date",
+    "inspection_type",
+    "latitude",
+    "longitude",
+)
+
+_PARSED_SCHEMA = (
+    "page_id bigint, download_id bigint, request_offset bigint, "
+    "line_in_page int, header array<string>, fields array<string>"
+)
+
+# Pointer-jumping rounds allowed when resolving resumed runs to their download.
+MAX_CHAIN_ROUNDS = 64
+
+
+def page_splitter():
+    """Build the function that splits page bodies into records.
+
+    For every page it emits one row with ``line_in_page`` 0 carrying the trimmed
+    header names, then each data record with its 1-based position and raw
+    fields.  Empty bodies yield nothing.  The function is built as a closure so
+    that it travels to the Python workers by value, needing only the standard
+    library and pandas there.
+    """
+
+    def split(batches):
+        for pdf in batches:
+            out = []
+            for page_id, download_id, offset, body in zip(
+                pdf["page_id"], pdf["download_id"], pdf["request_offset"], pdf["body"]
+            ):
+                if body is None or body == "":
+                    continue
+                header = None
+                line = 0
+                for rec in csv.reader(io.StringIO(body, newline="")):
+                    if header is None:
+                        header = [name.strip() for name in rec]
+                        out.append((page_id, download_id, offset, 0, header, None))
+                    elif rec:
+                        line += 1
+                        out.append((page_id, download_id, offset, line, None, rec))
+            yield pd.DataFrame(
+                out, columns=["page_id", "download_id", "request_offset", "line_in_page", "header", "fields"]
+            )
+
+    return split
+
+
+def download_roots(pages: DataFrame) -> DataFrame:
+    """``run_id -> download_id``: the first run of the chain of resumed runs.
+
+    The run table has one row per run, so the pointer-jumping rounds run on a
+    tiny table; each round halves the remaining chain length.
+    """
+    links = pages.select("run_id", "resumes_run_id").distinct()
+    state = links.select("run_id", F.coalesce("resumes_run_id", "run_id").alias("root"))
+    for _ in range(MAX_CHAIN_ROUNDS):
+        step = state.alias("s").join(state.alias("p"), F.col("s.root") == F.col("p.run_id"), "left")
+        nxt = step.select(F.col("s.run_id").alias("run_id"), F.coalesce(F.col("p.root"), F.col("s.root")).alias("root"))
+        # Cached so that each round starts from the previous round's rows.
+        nxt = nxt.cache()
+        if nxt.join(state, ["run_id", "root"], "left_anti").limit(1).count() == 0:
+            return nxt
+        state = nxt
+    raise ValueError("export runs resume each other in a cycle")
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Successful pages split into header and record rows (see ``page_splitter``)."""
+    roots = download_roots(pages)
+    ok = pages.where(F.col("http_status") == 200).join(roots, "run_id").select(
+        "page_id", F.col("root").alias("download_id"), "request_offset", "body"
+    )
+    return ok.mapInPandas(page_splitter(), _PARSED_SCHEMA)
+
+
+def check_headers(parsed: DataFrame) -> DataFrame:
+    """Per page: its header, the first page's header and whether it adds a column."""
+    headers = parsed.where(F.col("line_in_page") == 0).select("download_id", "page_id", "request_offset", "header")
+    first = headers.groupBy("download_id").agg(
+        F.min_by("header", F.struct("request_offset", "page_id")).alias("first_header")
+    )
+    return headers.join(first, "download_id").withColumn(
+        "adds_column", F.size(F.array_except("header", "first_header")) > 0
+    )
+
+
+def land_pages(parsed: DataFrame, fields=EXPORT_FIELDS, tokens=NULL_TOKENS) -> DataFrame:
+    """Landed string rows with ``download_id, page_id, line_in_page, row_order`` first.
+
+    ``parsed`` is the output of ``parse_pages``; read it from stored files or a
+    checkpoint, since it is scanned twice (header rows and records).
+    """
+    bad = check_headers(parsed).where("adds_column").select("page_id", "header", "first_header").first()
+    if bad is not None:
+        extra = sorted(set(bad["header"]) - set(bad["first_header"]))
+        raise ValueError(f"export page {bad['page_id']} has column(s) {extra} that the first page of its download lacks")
+    headers = parsed.where(F.col("line_in_page") == 0).select("page_id", F.col("header").alias("_header"))
+    records = parsed.where(F.col("line_in_page") > 0).drop("header").join(headers, "page_id")
+    counts = records.groupBy("download_id", "page_id", "request_offset").agg(F.max("line_in_page").alias("_lines"))
+    before = Window.partitionBy("download_id").orderBy("request_offset", "page_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.withColumn("_start", F.coalesce(F.sum("_lines").over(before), F.lit(0))).select(
+        "page_id", "_start"
+    )
+    numbered = records.join(offsets, "page_id").withColumn(
+        "row_order", (F.col("_start") + F.col("line_in_page")).cast("long")
+    )
+
+    def field(name):
+        pos = F.array_position("_header", F.lit(name))
+        return null_if_token(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))), tokens).alias(name)
+
+    return numbered.select(
+        "download_id", "page_id", F.col("line_in_page").cast("int"), "row_order", *[field(n) for n in fields]
+    )
+
+
+def page_headers(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Distinct header lines of successful non-empty pages, with their pages and names.
+
+    ``same_set`` is true when every page using the header has the same set of
+    names as the first page of its download.
+    """
+    checked = check_headers(parsed).withColumn(
+        "_same", F.array_sort(F.array_distinct("header")) == F.array_sort(F.array_distinct("first_header"))
+    )
+    first_lines = pages.where((F.col("http_status") == 200) & (F.col("body") != "")).select(
+        "page_id", F.split("body", "\n", 2)[0].alias("line")
+    )
+    joined = first_lines.join(checked.select("page_id", "header", "_same"), "page_id")
+    return joined.groupBy(F.col("line").alias("header")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.first("header").alias("columns"),
+        F.bool_and("_same").alias("same_set"),
+    )
