@@ -25,17 +25,6 @@ from pyspark.sql import functions as F
 from revisit.functions import days_between
 
 
-def first_non_null(c: str, order: Column | None) -> Column:
-    """The first non-null value of ``c`` in row order (``order`` ascending).
-
-    Without a row order the smallest non-null value is taken, so the result is
-    still deterministic.
-    """
-    if order is None:
-        return F.min(c)
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
-
-
 def row_order(df: DataFrame, cols: Sequence[str] = ("source_page", "source_line")) -> Column | None:
     """Landing order of the rows, when the table records it."""
     present = [c for c in cols if c in df.columns]
@@ -95,20 +84,18 @@ HISTORY_COLUMNS = (
 )
 
 
-def establishment_history(
+def visit_partials(
     cleaned: DataFrame,
     carry: Iterable[str] = ("zipcode",),
     id_col: str = "camis",
     date_col: str = "inspection_date",
 ) -> DataFrame:
-    """One row per establishment visit, numbered in time order.
+    """Mergeable per-visit aggregates of cleaned rows.
 
-    Rows without id or visit time are dropped.  ``violation_count`` counts
-    non-null codes (descriptions when the code column is absent);
-    ``critical_violations`` counts flagged rows; score, grade, action and the
-    ``carry`` columns take the first non-null value in landing order, each on
-    its own.  Visits at the same instant merge.  Columns: id, date, the carried
-    columns, then ``HISTORY_COLUMNS`` from ``violation_count`` on.
+    One row per (id, visit time) with the violation and critical counts and, for
+    score, grade, action and each ``carry`` column, ``struct(order, value)`` of
+    its first non-null value in landing order.  Partials of disjoint row sets
+    merge with ``merge_partials``, which is how the streaming history keeps up.
     """
     carry = [c for c in carry]
     missing = [c for c in ("score", "grade", "action", "is_critical_description", *carry) if c not in cleaned.columns]
@@ -116,16 +103,64 @@ def establishment_history(
         raise ValueError(f"history needs column(s): {', '.join(missing)}")
     count_col = "violation_code" if "violation_code" in cleaned.columns else "violation_description"
     order = row_order(cleaned)
-    visits = (
+    if order is None:
+        order = F.struct(F.lit(0).alias("source_page"), F.lit(0).alias("source_line"))
+
+    def first(c):
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))).alias(c)
+
+    return (
         cleaned.where(F.col(id_col).isNotNull() & F.col(date_col).isNotNull())
         .groupBy(id_col, date_col)
         .agg(
             F.count(count_col).alias("violation_count"),
             F.count_if(F.col("is_critical_description")).alias("critical_violations"),
-            *[first_non_null(c, order).alias(c) for c in ("score", "grade", "action", *carry)],
+            *[first(c) for c in ("score", "grade", "action", *carry)],
         )
     )
+
+
+def merge_partials(partials: DataFrame, id_col: str = "camis", date_col: str = "inspection_date") -> DataFrame:
+    """Combine visit partials of several row sets into one row per visit."""
+    firsts = [c for c in partials.columns if c not in (id_col, date_col, "violation_count", "critical_violations")]
+    return partials.groupBy(id_col, date_col).agg(
+        F.sum("violation_count").cast("long").alias("violation_count"),
+        F.sum("critical_violations").cast("long").alias("critical_violations"),
+        *[F.min(c).alias(c) for c in firsts],
+    )
+
+
+def history_from_partials(
+    partials: DataFrame, carry: Iterable[str] = ("zipcode",), id_col: str = "camis", date_col: str = "inspection_date"
+) -> DataFrame:
+    """Number the visits of merged partials and add the gap to the previous visit."""
+    carry = [c for c in carry]
+    visits = partials.select(
+        id_col,
+        date_col,
+        "violation_count",
+        "critical_violations",
+        *[F.col(f"{c}.value").alias(c) for c in ("score", "grade", "action", *carry)],
+    )
     numbered = number_within(visits, [id_col], date_col, "inspection_number", "prev_inspection_date")
     numbered = numbered.withColumn("days_since_prev", days_between("prev_inspection_date", date_col))
     rest = [c for c in HISTORY_COLUMNS if c not in (id_col, date_col)]
     return numbered.select(id_col, date_col, *carry, *rest)
+
+
+def establishment_history(
+    cleaned: DataFrame,
+    carry: Iterable[str] = ("zipcode",),
+    id_col: str = "camis",
+    date_col: str = "inspection_date",
+) -> DataFrame:
+    """One row per establishment visit, numbered in time order.
+
+    Rows without id or visit time are dropped.  ``violation_count`` counts
+    non-null codes (descriptions when the code column is absent);
+    ``critical_violations`` counts flagged rows; score, grade, action and the
+    ``carry`` columns take the first non-null value in landing order, each on
+    its own.  Visits at the same instant merge.  Columns: id, date, the carried
+    columns, then ``HISTORY_COLUMNS`` from ``violation_count`` on.
+    """
+    return history_from_partials(visit_partials(cleaned, carry, id_col, date_col), carry, id_col, date_col)

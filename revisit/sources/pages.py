@@ -112,12 +112,18 @@ def download_roots(pages: DataFrame) -> DataFrame:
     raise ValueError("export runs resume each other in a cycle")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Successful pages split into header and record rows (see ``page_splitter``)."""
-    roots = download_roots(pages)
-    ok = pages.where(F.col("http_status") == 200).join(roots, "run_id").select(
-        "page_id", F.col("root").alias("download_id"), "request_offset", "body"
-    )
+def parse_pages(pages: DataFrame, resolve_downloads: bool = True) -> DataFrame:
+    """Successful pages split into header and record rows (see ``page_splitter``).
+
+    With ``resolve_downloads`` off, ``download_id`` holds the page's own run id,
+    to be mapped to its download once all runs are known.
+    """
+    ok = pages.where(F.col("http_status") == 200)
+    if resolve_downloads:
+        ok = ok.join(download_roots(pages), "run_id").withColumn("download_id", F.col("root"))
+    else:
+        ok = ok.withColumn("download_id", F.col("run_id"))
+    ok = ok.select("page_id", "download_id", "request_offset", "body")
     return ok.mapInPandas(page_splitter(), _PARSED_SCHEMA)
 
 
