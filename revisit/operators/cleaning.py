@@ -115,6 +115,7 @@ def assign_zip(
 
 # Column layout of the cleaned table.
 CLEANED_COLUMNS = (
+    "source_file",
     "source_page",
     "source_line",
     "landed_at",

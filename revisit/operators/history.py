@@ -25,12 +25,16 @@ from pyspark.sql import functions as F
 from revisit.functions import days_between
 
 
-def row_order(df: DataFrame, cols: Sequence[str] = ("source_page", "source_line")) -> Column | None:
-    """Landing order of the rows, when the table records it."""
-    present = [c for c in cols if c in df.columns]
-    if len(present) != len(cols):
-        return None
-    return F.struct(*[F.col(c) for c in cols])
+def row_order(df: DataFrame) -> Column | None:
+    """Landing order of the rows, when the table records it.
+
+    Landed tables carry ``source_page, source_line``; CSV files read with
+    ``load_csv`` carry ``source_file, source_line``.
+    """
+    for cols in (("source_page", "source_line"), ("source_file", "source_line")):
+        if all(c in df.columns for c in cols):
+            return F.struct(F.col(cols[0]).alias("source_page"), F.col(cols[1]).alias("source_line"))
+    return None
 
 
 def number_within(
