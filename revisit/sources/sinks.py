@@ -43,7 +43,9 @@ def read_csv(spark, path: str, columns) -> DataFrame:
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .option("nullValue", "")
+        # An unquoted empty field is null and a quoted one ("") the empty
+        # string; the NUL marker keeps Spark from folding the two together.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )
