@@ -182,7 +182,9 @@ def attach_candidates(
     """
     cells = cell_candidates(boundaries, cell_size)
     if boundaries.count() <= broadcast_features:
-        cells = F.broadcast(cells)
+        # Small and reused by every query over the same boundaries: Spark's
+        # cache manager matches the plan, so it is built once per session.
+        cells = F.broadcast(cells.cache())
     size = F.lit(cell_size)
     keyed = points.withColumn("_cx", F.floor(F.col(x) / size)).withColumn("_cy", F.floor(F.col(y) / size))
     joined = keyed.join(
