@@ -104,3 +104,80 @@ def approx_top_violation_codes(spark: SparkSession, data_dir: str, k: int = 20)
         .agg(F.count(F.lit(1)).alias("citations"))
     )
     return counts.orderBy(F.desc("citations"), F.asc("violation_code")).limit(k)
+
+
+# DuckDB SQL stating the same results, used as test oracles (see ``common``).
+CRITICAL_SHARE_BY_AREA_MONTH_SQL = f"""WITH {common.history_sql()}
+SELECT zipcode, date_trunc('month', inspection_date) AS period, count(*) AS visits,
+       count(*) FILTER (WHERE critical_violations >= 1) AS critical_visits,
+       count(*) FILTER (WHERE critical_violations >= 1) / count(*) AS critical_share
+FROM history WHERE zipcode IS NOT NULL GROUP BY ALL"""
+
+INSPECTION_GAP_STATS_BY_AREA_SQL = f"""WITH {common.history_sql()}
+SELECT zipcode, CAST(year(inspection_date) AS INTEGER) AS year, count(*) AS gaps, avg(days_since_prev) AS mean_days,
+       median(days_since_prev::DOUBLE) AS median_days, max(days_since_prev) AS max_days
+FROM history WHERE zipcode IS NOT NULL AND days_since_prev IS NOT NULL GROUP BY ALL"""
+
+TOP_VIOLATION_CODES_BY_AREA_SQL = f"""WITH {common.CLEANED_ROWS_SQL}
+SELECT zipcode, CAST(rank AS INTEGER) AS rank, violation_code, citations FROM (
+  SELECT zipcode, violation_code, count(*) AS citations,
+         row_number() OVER (PARTITION BY zipcode ORDER BY count(*) DESC, violation_code) AS rank
+  FROM cleaned WHERE zipcode IS NOT NULL AND violation_code IS NOT NULL GROUP BY zipcode, violation_code)
+WHERE rank <= 5"""
+
+WORST_ESTABLISHMENTS_BY_AREA_SQL = f"""WITH {common.scored_sql()},
+latest AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY camis ORDER BY inspection_number DESC) = 1)
+SELECT zipcode, CAST(rank AS INTEGER) AS rank, camis, latest_visit, hygiene_index FROM (
+  SELECT zipcode, camis, inspection_date AS latest_visit, hygiene_index,
+         row_number() OVER (PARTITION BY zipcode ORDER BY hygiene_index DESC, camis) AS rank
+  FROM latest WHERE zipcode IS NOT NULL AND hygiene_index IS NOT NULL)
+WHERE rank <= 10"""
+
+GRADE_VS_INDEX_BANDS_SQL = f"""WITH {common.scored_sql()},
+bands AS (SELECT grade, CAST(least(floor(hygiene_index / 10), 9) AS INTEGER) AS band, count(*) AS visits
+          FROM scored GROUP BY 1, 2)
+SELECT grade, band, visits, visits / sum(visits) OVER (PARTITION BY grade) AS share_of_grade FROM bands"""
+
+GRADE_TRANSITION_COUNTS_SQL = f"""WITH {common.history_sql()},
+graded AS (SELECT camis, inspection_date, grade,
+                  lead(grade) OVER w AS to_grade, lead(inspection_date) OVER w AS to_date
+           FROM history WHERE grade IN ('A', 'B', 'C') WINDOW w AS (PARTITION BY camis ORDER BY inspection_date))
+SELECT grade AS from_grade, to_grade, count(*) AS transitions,
+       avg(floor((epoch_us(to_date) - epoch_us(inspection_date)) / 86400000000.0)) AS mean_days
+FROM graded WHERE to_grade IS NOT NULL GROUP BY ALL"""
+
+INDEX_TREND_PER_ESTABLISHMENT_SQL = f"""WITH {common.scored_sql()}
+SELECT camis, count(*) AS visits, min(inspection_date) AS first_visit, max(inspection_date) AS last_visit,
+       regr_slope(hygiene_index, epoch_us(inspection_date) / 86400000000.0 / 365.25) AS slope_per_year
+FROM scored WHERE hygiene_index IS NOT NULL GROUP BY camis
+HAVING min(inspection_date) < max(inspection_date)"""
+
+ROLLING_AREA_INDEX_3M_SQL = f"""WITH {common.scored_sql()},
+m AS (SELECT zipcode, date_trunc('month', inspection_date) AS period, count(*) AS n, sum(hygiene_index) AS s
+      FROM scored WHERE zipcode IS NOT NULL AND hygiene_index IS NOT NULL GROUP BY ALL)
+SELECT a.zipcode, a.period, sum(b.n) AS visits_3m, sum(b.s) / sum(b.n) AS mean_index_3m
+FROM m a JOIN m b ON a.zipcode = b.zipcode AND b.period BETWEEN a.period - INTERVAL 2 MONTH AND a.period
+GROUP BY a.zipcode, a.period"""
+
+CLOSURE_REOPEN_INTERVALS_SQL = f"""WITH {common.history_sql()},
+v AS (SELECT camis, inspection_date, coalesce(lower(action) LIKE '%closed%', false) AS closed,
+             lag(coalesce(lower(action) LIKE '%closed%', false)) OVER (PARTITION BY camis ORDER BY inspection_date) AS prev_closed
+      FROM history),
+starts AS (SELECT camis, inspection_date AS closed_at FROM v WHERE closed AND coalesce(NOT prev_closed, true)),
+reopen AS (SELECT s.camis, s.closed_at, min(v.inspection_date) AS reopened_at FROM starts s
+           LEFT JOIN v ON v.camis = s.camis AND v.inspection_date > s.closed_at AND NOT v.closed GROUP BY ALL)
+SELECT r.camis, r.closed_at,
+       (SELECT count(*) FROM v WHERE v.camis = r.camis AND v.closed AND v.inspection_date >= r.closed_at
+          AND (r.reopened_at IS NULL OR v.inspection_date < r.reopened_at)) AS closures_in_run,
+       r.reopened_at,
+       CAST(floor((epoch_us(r.reopened_at) - epoch_us(r.closed_at)) / 86400000000.0) AS BIGINT) AS days_closed
+FROM reopen r"""
+
+REPEAT_VIOLATION_CODES_SQL = f"""WITH {common.history_sql()},
+cited AS (SELECT DISTINCT c.camis, h.inspection_number, c.violation_code FROM cleaned c
+          JOIN history h ON h.camis = c.camis AND h.inspection_date = c.inspection_date
+          WHERE c.violation_code IS NOT NULL)
+SELECT a.violation_code, count(*) AS citations, count(b.camis) AS repeated, count(b.camis) / count(*) AS repeat_share
+FROM cited a LEFT JOIN cited b ON b.camis = a.camis AND b.violation_code = a.violation_code
+  AND b.inspection_number = a.inspection_number + 1
+GROUP BY a.violation_code"""

@@ -95,3 +95,30 @@ def area_time_series(spark: SparkSession, data_dir: str, zipcode: str | None = N
 def sample_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series of the smallest ZIP, with the ZIP on every row."""
     return summ.sample_area_series(area_month_summary(spark, data_dir))
+
+
+# DuckDB SQL stating the same results, used as test oracles (see ``common``).
+ESTABLISHMENT_HISTORY_SQL = f"WITH {common.history_sql()} SELECT * FROM history"
+
+HISTORY_WITHOUT_CODES_SQL = f"WITH {common.history_sql(count_col='violation_description')} SELECT * FROM history"
+
+HYGIENE_INDEX_SQL = f"""WITH {common.scored_sql()}
+SELECT camis, inspection_date, zipcode, violation_count, critical_violations, score, inspection_number,
+       score_filled, hygiene_index_raw, hygiene_index FROM scored"""
+
+AREA_MONTH_SUMMARY_SQL = common.summary_sql("zipcode", "month")
+AREA_WEEK_SUMMARY_SQL = common.summary_sql("zipcode", "week")
+AREA_QUARTER_SUMMARY_SQL = common.summary_sql("zipcode", "quarter")
+NEIGHBORHOOD_MONTH_SUMMARY_SQL = common.summary_sql("nta", "month")
+CUISINE_MONTH_SUMMARY_SQL = common.summary_sql("cuisine", "month")
+DISTRICT_YEAR_SUMMARY_SQL = common.summary_sql("boro", "year")
+
+DISTINCT_AREAS_SQL = f"SELECT DISTINCT zipcode FROM ({AREA_MONTH_SUMMARY_SQL})"
+
+LATEST_PERIOD_PER_AREA_SQL = f"""SELECT * FROM ({AREA_MONTH_SUMMARY_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY zipcode ORDER BY period DESC) = 1"""
+
+SAMPLE_AREA_SERIES_SQL = f"""SELECT zipcode, period, mean_hygiene_index AS value FROM ({AREA_MONTH_SUMMARY_SQL}) s
+WHERE zipcode = (SELECT min(zipcode) FROM ({AREA_MONTH_SUMMARY_SQL}))"""
+
+AREA_TIME_SERIES_SQL = f"SELECT period, value FROM ({SAMPLE_AREA_SERIES_SQL})"
