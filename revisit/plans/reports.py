@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revisit.functions import parse_timestamp
 from revisit.operators import reports
 from revisit.plans import common
 
@@ -14,6 +15,42 @@ def critical_share_by_area_month(spark: SparkSession, data_dir: str) -> DataFram
     return reports.critical_share_by_area_month(common.history(spark, data_dir))
 
 
+def critical_share_by_area_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ZIP and calendar quarter, the share of visits with a critical violation.
+
+    Quarters smooth the month-to-month noise of small areas and show seasonal
+    patterns in critical findings.
+    """
+    return reports.critical_share_by_area_month(common.history(spark, data_dir), freq="Q")
+
+
+def late_rows_by_page(spark: SparkSession, data_dir: str, slack_days: int = 30) -> DataFrame:
+    """Per landed page: rows with a usable date, and those that arrived late.
+
+    A row is late when its visit lies more than ``slack_days`` days before the
+    newest visit already landed at an earlier instant (the rule of the
+    streaming late-row router, applied to the whole table at once).  Pages with
+    many late rows point at export runs that deliver old visits.
+    """
+    from revisit.sources import inspection_rows
+    from revisit.streaming.jobs import late_rows
+
+    rows = inspection_rows(spark, data_dir)
+    late, _ = late_rows(rows, None, slack_days)
+    dated = rows.where(parse_timestamp("inspection_date").isNotNull()).groupBy("source_page").agg(
+        F.count(F.lit(1)).alias("dated_rows")
+    )
+    counts = late.groupBy("source_page").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max("lateness_days").alias("max_lateness_days")
+    )
+    return dated.join(counts, "source_page", "left").select(
+        "source_page",
+        "dated_rows",
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
+        "max_lateness_days",
+    )
+
+
 def closure_reopen_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of closure visits with the visit that ended it and the days closed."""
     return reports.closure_reopen_intervals(common.history(spark, data_dir))
@@ -181,3 +218,16 @@ SELECT a.violation_code, count(*) AS citations, count(b.camis) AS repeated, coun
 FROM cited a LEFT JOIN cited b ON b.camis = a.camis AND b.violation_code = a.violation_code
   AND b.inspection_number = a.inspection_number + 1
 GROUP BY a.violation_code"""
+
+CRITICAL_SHARE_BY_AREA_QUARTER_SQL = CRITICAL_SHARE_BY_AREA_MONTH_SQL.replace("'month'", "'quarter'")
+
+LATE_ROWS_BY_PAGE_SQL = f"""WITH {common.CLEANED_ROWS_SQL},
+dated AS (SELECT source_page, landed_at, inspection_date AS d FROM cleaned WHERE inspection_date IS NOT NULL),
+inst AS (SELECT landed_at, max(d) AS m FROM dated GROUP BY landed_at),
+hi AS (SELECT landed_at, max(m) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM inst),
+late AS (SELECT source_page, CAST(floor((epoch_us(high) - epoch_us(d)) / 86400000000.0) AS BIGINT) AS days
+         FROM dated JOIN hi USING (landed_at) WHERE epoch_us(high) - epoch_us(d) > 30 * 86400000000)
+SELECT source_page, count(*) AS dated_rows,
+       (SELECT count(*) FROM late l WHERE l.source_page = dated.source_page) AS late_rows,
+       (SELECT max(days) FROM late l WHERE l.source_page = dated.source_page) AS max_lateness_days
+FROM dated GROUP BY source_page"""

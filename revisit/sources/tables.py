@@ -32,7 +32,10 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hash partitioning on the landing position needs no sort, unlike
+        # round-robin, and sends each row to the same task on a retry.
+        keys = [c for c in ("source_page", "source_line") if c in df.columns]
+        return df.repartition(slots, *keys) if keys else df.repartition(slots)
     return df
 
 
