@@ -150,3 +150,17 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     series = write_parquet(sample_area_series(summary), paths.area_series)
     report.append(("area_series", "ok", series.count()))
     return spark.createDataFrame(report, "output string, status string, rows_written bigint")
+
+
+# DuckDB SQL stating the rows the jobs write, used as test oracles (see ``common``).
+CLEAN_INSPECTIONS_JOB_SQL = f"""WITH {common.CLEANED_ROWS_SQL}
+SELECT source_page, source_line, landed_at, camis, dba, inspection_date, RAW_inspection_date, score, RAW_score,
+       grade, RAW_grade, violation_code, violation_description, RAW_violation_description, is_critical_description,
+       critical_flag, action, record_date, cuisine, boro, nta, latitude, longitude, zipcode FROM cleaned"""
+
+HISTORY_INDEX_JOB_SQL = f"""WITH {common.scored_sql()}
+SELECT camis, inspection_date, zipcode, violation_count, critical_violations, score, grade, action,
+       inspection_number, prev_inspection_date, days_since_prev, score_filled, hygiene_index_raw, hygiene_index
+FROM scored"""
+
+AREA_SUMMARY_JOB_SQL = common.summary_sql("zipcode", "month")

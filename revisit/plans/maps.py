@@ -33,3 +33,33 @@ def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map layer as one GeoJSON Feature text per boundary feature."""
     return layers.geojson_features(map_layer(spark, data_dir))
+
+
+# DuckDB SQL stating the same results, used as test oracles (see ``common``).
+_LATEST = visits.LATEST_PERIOD_PER_AREA_SQL
+
+BOUNDARY_VALUE_JOIN_SQL = f"""
+SELECT f.feature_id, f.zipcode, l.period, l.mean_hygiene_index, l.median_hygiene_index, l.inspections,
+       l.unique_establishments, l.mean_score, l.mean_critical_violations, l.closure_share
+FROM (SELECT feature_id, lpad(substring(zipcode, 1, 5), 5, '0') AS zipcode FROM zip_boundaries) f
+LEFT JOIN ({_LATEST}) l ON lpad(substring(l.zipcode, 1, 5), 5, '0') = f.zipcode"""
+
+MAP_LAYER_SQL = f"""WITH {common.BOUNDARY_VERTICES_SQL},
+rings AS (SELECT feature_id, pi, ri, list([x, y] ORDER BY vi) AS ring FROM vertices GROUP BY ALL),
+polys AS (SELECT feature_id, pi, list(ring ORDER BY ri) AS poly FROM rings GROUP BY ALL),
+geoms AS (SELECT feature_id, list(poly ORDER BY pi) AS geometry FROM polys GROUP BY feature_id),
+joined AS (SELECT j.feature_id, j.zipcode, j.period, j.mean_hygiene_index, g.geometry
+           FROM ({BOUNDARY_VALUE_JOIN_SQL}) j JOIN geoms g USING (feature_id)),
+bounds AS (SELECT min(mean_hygiene_index) AS lo, max(mean_hygiene_index) AS hi FROM joined)
+SELECT feature_id, zipcode, period, mean_hygiene_index,
+       CASE WHEN mean_hygiene_index IS NULL THEN NULL WHEN hi = lo THEN 1
+            ELSE CAST(least(1 + floor(6 * (mean_hygiene_index - lo) / (hi - lo)), 6) AS INTEGER) END AS class,
+       geometry
+FROM joined, bounds"""
+
+CHOROPLETH_CLASSES_SQL = f"""WITH layer AS ({MAP_LAYER_SQL}),
+bounds AS (SELECT min(mean_hygiene_index) AS lo, max(mean_hygiene_index) AS hi FROM layer),
+classes AS (SELECT CAST(range AS INTEGER) AS class FROM range(1, 7))
+SELECT c.class, lo + (c.class - 1) * (hi - lo) / 6 AS lower, lo + c.class * (hi - lo) / 6 AS upper,
+       (SELECT count(*) FROM layer WHERE layer.class = c.class) AS features
+FROM classes c, bounds WHERE lo IS NOT NULL"""
