@@ -180,3 +180,54 @@ def boundary_vertices(df: DataFrame, projections: dict | None = None) -> DataFra
             F.col("xy")[1].alias("lat"),
         )
     )
+
+
+# Property names that may hold an area's ZIP, tried in this order.
+ZIP_PROPERTIES = ("ZIPCODE", "ZIP", "zip", "zipcode")
+
+_FEATURE = (
+    "type string, id string, properties map<string, string>, "
+    "geometry struct<type string, coordinates string>"
+)
+
+
+def _features_to_boundaries(feats: DataFrame, crs: str, id_property: str | None) -> DataFrame:
+    polygon = "array<array<array<double>>>"
+    multi = "array<array<array<array<double>>>>"
+    coords = F.col("f.geometry.coordinates")
+    geometry = (
+        F.when(F.col("f.geometry.type") == "Polygon", F.array(F.from_json(coords, polygon)))
+        .when(F.col("f.geometry.type") == "MultiPolygon", F.from_json(coords, multi))
+    )
+    zip_value = F.coalesce(*[F.col("f.properties").getItem(p) for p in ZIP_PROPERTIES])
+    fid = F.col("f.properties").getItem(id_property) if id_property else F.col("f.id")
+    return feats.select(
+        F.coalesce(fid.try_cast("long"), F.col("_pos").cast("long")).alias("feature_id"),
+        zip_value.alias("zipcode"),
+        F.col("f.properties").getItem("po_name").alias("po_name"),
+        F.lit(crs).alias("crs"),
+        geometry.alias("geometry"),
+    )
+
+
+def read_geojson(spark, paths, crs: str = LONLAT, id_property: str | None = None) -> DataFrame:
+    """Boundary features from GeoJSON FeatureCollection files.
+
+    Polygon geometries become one-polygon multipolygons.  The ZIP comes from the
+    first property of ``ZIP_PROPERTIES`` that a feature has, and the feature id
+    from ``id_property`` (or the feature's ``id``), else its position in the
+    file.  Returns the columns ``load_boundaries`` expects, in grid ``crs``.
+    """
+    coll = spark.read.schema(f"type string, features array<struct<{_FEATURE}>>").option("multiLine", "true").json(paths)
+    return _features_to_boundaries(coll.select(F.posexplode("features").alias("_pos", "f")), crs, id_property)
+
+
+def read_geojson_features(spark, paths, crs: str = LONLAT, id_property: str | None = "feature_id") -> DataFrame:
+    """Boundary features from text files holding one GeoJSON Feature per line.
+
+    This is the layout ``geojson_features`` output is written in, so a written
+    map layer reads back as boundaries.  Properties are read as text.
+    """
+    lines = spark.read.schema(_FEATURE).json(paths)
+    feats = lines.select(F.struct(*[F.col(c) for c in ("type", "id", "properties", "geometry")]).alias("f"))
+    return _features_to_boundaries(feats.withColumn("_pos", F.monotonically_increasing_id()), crs, id_property)

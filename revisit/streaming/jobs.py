@@ -56,16 +56,17 @@ def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
 
 
 def clean_stream(
-    rows: DataFrame, boundaries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    rows: DataFrame, boundaries: DataFrame | None, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Clean landed rows as they arrive and append them to the cleaned table once each."""
-    cleaned = clean_records(rows, load_boundaries(boundaries)).select(*STREAM_CLEAN_COLUMNS)
+    feats = None if boundaries is None else load_boundaries(boundaries)
+    cleaned = clean_records(rows, feats).select(*STREAM_CLEAN_COLUMNS)
     writer = cleaned.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now)
 
 
 def history_stream(
-    rows: DataFrame, boundaries: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+    rows: DataFrame, boundaries: DataFrame | None, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the visit history current: merge each batch's visit partials and renumber.
 
@@ -74,7 +75,7 @@ def history_stream(
     """
     partials = BatchVersions(os.path.join(state_dir, "partials"))
     history = BatchVersions(os.path.join(state_dir, "history"))
-    feats = load_boundaries(boundaries)
+    feats = None if boundaries is None else load_boundaries(boundaries)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,12 +89,12 @@ def history_stream(
 
 
 def area_month_count_stream(
-    rows: DataFrame, boundaries: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+    rows: DataFrame, boundaries: DataFrame | None, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running counts of rows and distinct visits per assigned ZIP and month."""
     visits = BatchVersions(os.path.join(state_dir, "visits"))
     counts = BatchVersions(os.path.join(state_dir, "counts"))
-    feats = load_boundaries(boundaries)
+    feats = None if boundaries is None else load_boundaries(boundaries)
     keys = ["zipcode", "period", "camis", "inspection_date"]
 
     def step(batch: DataFrame, batch_id: int) -> None:

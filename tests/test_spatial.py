@@ -154,3 +154,38 @@ def test_shared_edges_are_not_overlap(spark):
     feats = spark.createDataFrame([(1, "A", square(0, 0, 1, 1)), (2, "B", square(1, 0, 2, 1)), (3, "C", square(0, 1, 1, 2))], GEOM)
     assert overlapping_features(feats).count() == 0
     assert layer_centroid(feats).first()["area"] == pytest.approx(3.0)
+
+
+def test_geojson_round_trip(spark, small_dir, tmp_path):
+    from revisit.operators.layers import geojson_features, map_layer
+    from revisit.sources.boundaries import read_geojson_features
+    from revisit.sources.sinks import write_text
+
+    bounds = load_boundaries(spark.read.parquet(f"{small_dir}/zip_boundaries.parquet"))
+    latest = spark.createDataFrame([("10001", None, 1.0)], "zipcode string, period timestamp_ntz, mean_hygiene_index double")
+    layer = map_layer(bounds, latest)
+    path = str(tmp_path / "features")
+    write_text(geojson_features(layer), "feature", path)
+    back = load_boundaries(read_geojson_features(spark, path))
+    left = bounds.select("feature_id", "zipcode", "geometry")
+    right = back.select("feature_id", "zipcode", "geometry")
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_geojson_collection(spark, tmp_path):
+    import json
+
+    from revisit.sources.boundaries import read_geojson
+
+    # Made-up feature collection with one Polygon and one MultiPolygon.
+    fc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "id": "7", "properties": {"ZIPCODE": "10001", "po_name": "A"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]}},
+        {"type": "Feature", "properties": {"zip": "123", "po_name": "B"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[2, 2], [3, 2], [3, 3], [2, 2]]], [[[5, 5], [6, 5], [6, 6], [5, 5]]]]}},
+    ]}
+    path = tmp_path / "b.geojson"
+    path.write_text(json.dumps(fc))
+    rows = {r["zipcode"]: r for r in load_boundaries(read_geojson(spark, str(path))).collect()}
+    assert rows["10001"]["feature_id"] == 7 and len(rows["10001"]["geometry"]) == 1
+    assert len(rows["00123"]["geometry"]) == 2
