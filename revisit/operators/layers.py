@@ -40,12 +40,13 @@ def map_layer(boundaries: DataFrame, latest: DataFrame, value_col: str = "mean_h
     """Each feature with its ZIP's newest period, value and colour class, plus geometry."""
     joined = boundary_value_join(boundaries, latest.select("zipcode", "period", value_col))
     bounds = joined.select(F.struct(F.min(value_col).alias("lo"), F.max(value_col).alias("hi"))).scalar()
-    return joined.select(
+    staged = joined.withColumn("_bounds", bounds)
+    return staged.select(
         "feature_id",
         "zipcode",
         "period",
         F.col(value_col),
-        equal_width_class(F.col(value_col), bounds["lo"], bounds["hi"]).alias("class"),
+        equal_width_class(F.col(value_col), F.col("_bounds.lo"), F.col("_bounds.hi")).alias("class"),
         "geometry",
     )
 
@@ -55,9 +56,9 @@ def choropleth_classes(layer: DataFrame, value_col: str = "mean_hygiene_index",
     spark = layer.sparkSession
     bounds = layer.select(F.struct(F.min(value_col).alias("lo"), F.max(value_col).alias("hi"))).scalar()
     counts = layer.where(F.col("class").isNotNull()).groupBy("class").agg(F.count(F.lit(1)).alias("features"))
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     width = (hi - lo) / F.lit(float(classes))
-    grid = spark.range(1, classes + 1).select(F.col("id").cast("int").alias("class"))
+    grid = spark.range(1, classes + 1).select(F.col("id").cast("int").alias("class"), bounds.alias("_bounds"))
     return (
         grid.join(counts, "class", "left")
         .select(

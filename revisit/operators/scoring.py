@@ -50,15 +50,20 @@ def hygiene_index(
             F.max(viol).alias("v_hi"),
         )
     ).scalar()
-    filled = F.coalesce(F.col("score"), stats["median"])
+    # Each statistics row is attached once as a column, so the plan holds one
+    # subquery per statistics row however many expressions read its fields.
+    staged = history.withColumn("_stats", stats)
+    st = F.col("_stats")
+    filled = F.coalesce(F.col("score"), st["median"])
     raw = (
-        F.lit(weight_score) * _scale(filled, stats["s_lo"], stats["s_hi"])
-        + F.lit(weight_critical) * _scale(crit, stats["c_lo"], stats["c_hi"])
-        + F.lit(weight_violation_count) * _scale(viol, stats["v_lo"], stats["v_hi"])
+        F.lit(weight_score) * _scale(filled, st["s_lo"], st["s_hi"])
+        + F.lit(weight_critical) * _scale(crit, st["c_lo"], st["c_hi"])
+        + F.lit(weight_violation_count) * _scale(viol, st["v_lo"], st["v_hi"])
     )
-    with_raw = history.withColumn("score_filled", filled.cast("double")).withColumn("hygiene_index_raw", raw)
+    with_raw = staged.withColumn("score_filled", filled.cast("double")).withColumn("hygiene_index_raw", raw).drop("_stats")
     raw_stats = with_raw.select(
         F.struct(F.min("hygiene_index_raw").alias("lo"), F.max("hygiene_index_raw").alias("hi"))
     ).scalar()
-    index = F.lit(100.0) * _scale(F.col("hygiene_index_raw"), raw_stats["lo"], raw_stats["hi"])
-    return with_raw.withColumn("hygiene_index", index)
+    rs = F.col("_raw_stats")
+    index = F.lit(100.0) * _scale(F.col("hygiene_index_raw"), rs["lo"], rs["hi"])
+    return with_raw.withColumn("_raw_stats", raw_stats).withColumn("hygiene_index", index).drop("_raw_stats")
