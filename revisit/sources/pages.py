@@ -106,7 +106,9 @@ def download_roots(pages: DataFrame) -> DataFrame:
         nxt = step.select(F.col("s.run_id").alias("run_id"), F.coalesce(F.col("p.root"), F.col("s.root")).alias("root"))
         # Cached so that each round starts from the previous round's rows.
         nxt = nxt.cache()
-        if nxt.join(state, ["run_id", "root"], "left_anti").limit(1).count() == 0:
+        done = nxt.join(state, ["run_id", "root"], "left_anti").limit(1).count() == 0
+        state.unpersist()
+        if done:
             return nxt
         state = nxt
     raise ValueError("export runs resume each other in a cycle")
