@@ -129,11 +129,17 @@ def load_boundaries(
 ) -> DataFrame:
     """Validated lon/lat boundary features with a normalised ZIP.
 
-    Every input row is kept, duplicates included.  A feature with null or empty
+    The ZIP is read from ``zip_col``, or else from the first of
+    ``ZIP_PROPERTIES`` the table has.  Every input row is kept, duplicates included.  A feature with null or empty
     geometry, or in a grid not listed in ``projections``, fails the job with its
     id in the message.  Returns ``feature_id, zipcode, po_name, geometry, crs``.
     """
     projections = PROJECTIONS if projections is None else projections
+    if zip_col not in df.columns:
+        found = [c for c in ZIP_PROPERTIES if c in df.columns]
+        if not found:
+            raise ValueError(f"boundaries have no ZIP column; looked for {zip_col!r} and {list(ZIP_PROPERTIES)}")
+        zip_col = found[0]
     fid = F.col(id_col).cast("string")
     geometry = F.col("geometry")
     empty = geometry.isNull() | (F.coalesce(_vertex_count(geometry), F.lit(0)) == 0)

@@ -189,3 +189,13 @@ def test_geojson_collection(spark, tmp_path):
     rows = {r["zipcode"]: r for r in load_boundaries(read_geojson(spark, str(path))).collect()}
     assert rows["10001"]["feature_id"] == 7 and len(rows["10001"]["geometry"]) == 1
     assert len(rows["00123"]["geometry"]) == 2
+
+
+def test_zip_column_is_found_by_name(spark):
+    df = spark.createDataFrame(
+        [(5, "123", "X", "EPSG:4326", square(0, 0, 1, 1))],
+        "feature_id bigint, ZIP string, po_name string, crs string, geometry array<array<array<array<double>>>>",
+    )
+    assert load_boundaries(df).first()["zipcode"] == "00123"
+    with pytest.raises(ValueError, match="no ZIP column"):
+        load_boundaries(df.drop("ZIP"))
