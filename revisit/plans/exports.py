@@ -49,3 +49,10 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = output_dir(spark, "cleaned_csv", dataset_slug(data_dir))
     write_csv(common.cleaned(spark, data_dir).select(*CSV_COLUMNS), target)
     return read_csv(spark, target, CSV_COLUMNS)
+
+
+# DuckDB SQL stating the rows read back from the CSV, used as a test oracle (see ``common``).
+EXPORT_CLEANED_CSV_SQL = f"""WITH {common.CLEANED_ROWS_SQL}
+SELECT CAST(source_page AS VARCHAR) AS source_page, CAST(source_line AS VARCHAR) AS source_line, camis, dba,
+       strftime(inspection_date, '%Y-%m-%d %H:%M:%S') AS inspection_date, violation_description, RAW_grade, zipcode
+FROM cleaned"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisit.functions import NULL_TOKENS, null_if_token
@@ -41,3 +41,31 @@ def load_csv(
     return typed.withColumn("source_file", F.col("_metadata.file_name")).withColumn(
         "source_line", F.monotonically_increasing_id()
     )
+
+
+def load_csv_pages(spark: SparkSession, paths: str | list, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+    """Landed CSV page files (one downloaded page each) as one table of text rows.
+
+    Each file is read whole as one page and parsed like an export response, so
+    pages with reordered or padded headers land in the right columns, newlines
+    inside quoted fields survive, duplicates are kept, and a page naming a
+    column the first page lacks fails the load.  Pages are ordered by file name,
+    so page files need zero-padded names.  Rows are numbered across all pages
+    in ``row_order``; a page must fit in one task's memory.
+    """
+    from revisit.sources.pages import land_pages, parse_pages
+
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
+    )
+    # One row per file, so this ordering window sees only the page list.
+    order = F.row_number().over(Window.orderBy("path")) - 1
+    pages = files.select(
+        order.cast("long").alias("page_id"),
+        F.lit(0).cast("long").alias("run_id"),
+        F.lit(None).cast("long").alias("resumes_run_id"),
+        order.cast("long").alias("request_offset"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+    return land_pages(parse_pages(pages), tokens=null_tokens)

@@ -98,3 +98,18 @@ def test_csv_round_trip(spark, tmp_path):
     assert back["2"]["text"] == "tab\there\nnext line" and back["2"]["other"] == ""
     assert back["3"]["text"] is None and back["3"]["other"] == "Café Größe"
     assert back["1"]["ts"] == "2024-01-05 13:04:05" and back["2"]["ts"] is None
+
+
+def test_csv_page_files(spark, tmp_path):
+    from revisit.sources.csv import load_csv_pages
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    bodies = [b for b in (PAGES[0][8], PAGES[2][8], PAGES[3][8]) if b]
+    for i, body in enumerate(bodies):
+        (folder / f"page-{i:05d}.csv").write_text(body, encoding="utf-8")
+    rows = load_csv_pages(spark, str(folder)).orderBy("row_order").collect()
+    assert [r["row_order"] for r in rows] == [1, 2, 3, 4, 5]
+    assert rows[0]["violation_description"] == "Line one\nline two"
+    assert rows[2]["grade"] == "C" and rows[2]["score"] is None and rows[2]["camis"] == "3"
+    assert rows[4]["camis"] == "5"
