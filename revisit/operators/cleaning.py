@@ -143,11 +143,14 @@ CLEANED_COLUMNS = (
 )
 
 
-def clean_records(raw: DataFrame, boundaries: DataFrame | None, cell_size: float = DEFAULT_CELL) -> DataFrame:
+def clean_records(
+    raw: DataFrame, boundaries: DataFrame | None, cell_size: float = DEFAULT_CELL, keep: Iterable[str] = ()
+) -> DataFrame:
     """Cleaned violation rows: standardised, coordinates typed, ZIP assigned.
 
     One row per input row, repeated rows kept, in the column layout of
-    ``CLEANED_COLUMNS`` (columns the input lacks are left out).
+    ``CLEANED_COLUMNS`` (columns the input lacks are left out), followed by
+    any ``keep`` columns passed through unchanged.
     """
     require_columns(raw, REQUIRED)
     std = standardize(raw)
@@ -156,4 +159,5 @@ def clean_records(raw: DataFrame, boundaries: DataFrame | None, cell_size: float
     for c in ("latitude", "longitude"):
         if c in typed.columns:
             typed = typed.withColumn(c, parse_number(F.col(c).cast("string")))
-    return typed.select(*[c for c in CLEANED_COLUMNS if c in typed.columns])
+    extra = [c for c in keep if c in typed.columns and c not in CLEANED_COLUMNS]
+    return typed.select(*[c for c in CLEANED_COLUMNS if c in typed.columns], *extra)

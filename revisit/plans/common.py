@@ -25,14 +25,14 @@ def boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_boundaries(zip_boundaries(spark, data_dir))
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned violation rows with the assigned ZIP."""
-    return clean_records(inspection_rows(spark, data_dir), boundaries(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, keep: Iterable[str] = ()) -> DataFrame:
+    """Cleaned violation rows with the assigned ZIP, plus any ``keep`` columns."""
+    return clean_records(inspection_rows(spark, data_dir), boundaries(spark, data_dir), keep=keep)
 
 
 def history(spark: SparkSession, data_dir: str, carry: Iterable[str] = ("zipcode",), drop: Iterable[str] = ()) -> DataFrame:
     """Visit history over the cleaned rows, carrying ``carry`` columns."""
-    rows = cleaned(spark, data_dir)
+    rows = cleaned(spark, data_dir, keep=carry)
     drop = list(drop)
     if drop:
         rows = rows.drop(*drop)
@@ -169,7 +169,8 @@ cleaned AS (
          p.grade AS RAW_grade, p.violation_code, p.violation_description,
          p.violation_description AS RAW_violation_description,
          {_FLAG.format(c='p.violation_description')} AS is_critical_description,
-         p.critical_flag, p.action, p.record_date, p.cuisine, p.boro, p.nta, p.px AS longitude, p.py AS latitude,
+         p.critical_flag, p.action, p.record_date, p.cuisine, p.boro, p.nta, p.inspection_type,
+         p.px AS longitude, p.py AS latitude,
          lpad(substring(p.zipcode, 1, 5), 5, '0') AS stated_zipcode, g.polygon_zipcode,
          coalesce(g.polygon_zipcode, lpad(substring(p.zipcode, 1, 5), 5, '0')) AS zipcode
   FROM pts p LEFT JOIN polygon g ON g.rid = p.rid)"""

@@ -66,6 +66,16 @@ def district_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.summary(spark, data_dir, "boro", "Y")
 
 
+def inspection_type_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hygiene summary by inspection type (the visit's programme and kind) and month.
+
+    Initial inspections, re-inspections and complaint visits score differently;
+    this separates them.  The type of a visit is its first non-null value in
+    landing order, like the ZIP.
+    """
+    return common.summary(spark, data_dir, "inspection_type", "M")
+
+
 def area_month_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP by month summary with a sketched median and distinct count, for very large inputs."""
     return common.summary(spark, data_dir, "zipcode", "M", approx=True)
@@ -122,3 +132,5 @@ SAMPLE_AREA_SERIES_SQL = f"""SELECT zipcode, period, mean_hygiene_index AS value
 WHERE zipcode = (SELECT min(zipcode) FROM ({AREA_MONTH_SUMMARY_SQL}))"""
 
 AREA_TIME_SERIES_SQL = f"SELECT period, value FROM ({SAMPLE_AREA_SERIES_SQL})"
+
+INSPECTION_TYPE_MONTH_SUMMARY_SQL = common.summary_sql("inspection_type", "month")
