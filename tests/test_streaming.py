@@ -106,3 +106,22 @@ def test_upsert_stream_equals_batch(spark, tmp_path):
     streamed = BatchVersions(os.path.join(work, "current")).latest(spark)
     batch = latest_versions(df)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_page_stream_equals_batch_landing(spark, tmp_path):
+    from revisit.sources.pages import land_pages, parse_pages
+    from revisit.streaming import export_pages_stream, landed_pages
+
+    from test_pages import PAGE_SCHEMA, PAGES
+
+    landing = str(tmp_path / "landing")
+    pages = spark.createDataFrame(PAGES, PAGE_SCHEMA)
+    # Each page lands as its own file, oldest first; the resuming runs arrive last.
+    for row in PAGES:
+        spark.createDataFrame([row], PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    work = str(tmp_path / "work")
+    query = export_pages_stream(read_landing(spark, landing, pages.schema, 2), work, os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    streamed = landed_pages(spark, work)
+    batch = land_pages(parse_pages(pages))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
