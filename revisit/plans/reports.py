@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from revisit.functions import parse_timestamp
 from revisit.operators import reports
+from revisit.operators.history import establishment_history
+from revisit.operators.summary import APPROX_ACCURACY, HLL_LG_K
+from revisit.sources import inspection_rows
+from revisit.streaming.jobs import late_rows
 from revisit.plans import common
 
 
@@ -32,9 +36,6 @@ def late_rows_by_page(spark: SparkSession, data_dir: str, slack_days: int = 30)
     streaming late-row router, applied to the whole table at once).  Pages with
     many late rows point at export runs that deliver old visits.
     """
-    from revisit.sources import inspection_rows
-    from revisit.streaming.jobs import late_rows
-
     rows = inspection_rows(spark, data_dir)
     late, _ = late_rows(rows, None, slack_days)
     dated = rows.where(parse_timestamp("inspection_date").isNotNull()).groupBy("source_page").agg(
@@ -59,8 +60,6 @@ def closure_reopen_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code, how often it is cited again at the establishment's next visit."""
     rows = common.materialize(common.cleaned(spark, data_dir))
-    from revisit.operators.history import establishment_history
-
     return reports.repeat_violation_codes(rows, establishment_history(rows))
 
 
@@ -101,8 +100,6 @@ def index_trend_per_establishment(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_establishments_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of distinct establishments and visits ever recorded per assigned ZIP."""
-    from revisit.operators.summary import HLL_LG_K
-
     rows = common.cleaned(spark, data_dir).where(F.col("zipcode").isNotNull())
     visit = F.when(
         F.col("inspection_date").isNotNull(),
@@ -116,8 +113,6 @@ def approx_distinct_establishments_by_area(spark: SparkSession, data_dir: str) -
 
 def approx_score_quantiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and 90th percentile of visit scores per district."""
-    from revisit.operators.summary import APPROX_ACCURACY
-
     hist = common.history(spark, data_dir, carry=("boro",))
     rows = hist.where(F.col("score").isNotNull() & F.col("boro").isNotNull())
     q = F.percentile_approx("score", [0.25, 0.5, 0.75, 0.9], APPROX_ACCURACY)
@@ -132,7 +127,6 @@ def approx_top_violation_codes(spark: SparkSession, data_dir: str, k: int = 20)
     Counts come from one aggregation with map-side combining, so they are
     exact, which meets any error bound a sketch would promise.
     """
-    from revisit.sources import inspection_rows
 
     counts = (
         inspection_rows(spark, data_dir)
