@@ -200,14 +200,19 @@ stats AS (SELECT median(score) AS med, min(score) AS slo, max(score) AS shi,
                  min(coalesce(critical_violations, 0)) AS clo, max(coalesce(critical_violations, 0)) AS chi,
                  min(coalesce(violation_count, 0)) AS vlo, max(coalesce(violation_count, 0)) AS vhi FROM history),
 raw AS (
-  SELECT h.*, coalesce(h.score, s.med) AS score_filled,
-         4e-1 * (coalesce(h.score, s.med) - s.slo) / (s.shi - s.slo + 1e-9)
-         + 5e-1 * (coalesce(h.critical_violations, 0) - s.clo) / (s.chi - s.clo + 1e-9)
-         + 1e-1 * (coalesce(h.violation_count, 0) - s.vlo) / (s.vhi - s.vlo + 1e-9) AS hygiene_index_raw
-  FROM history h, stats s),
+  SELECT h.*, coalesce(h.score, (SELECT med FROM stats)) AS score_filled,
+         4e-1 * (coalesce(h.score, (SELECT med FROM stats)) - (SELECT slo FROM stats))
+              / ((SELECT shi FROM stats) - (SELECT slo FROM stats) + 1e-9)
+         + 5e-1 * (coalesce(h.critical_violations, 0) - (SELECT clo FROM stats))
+              / ((SELECT chi FROM stats) - (SELECT clo FROM stats) + 1e-9)
+         + 1e-1 * (coalesce(h.violation_count, 0) - (SELECT vlo FROM stats))
+              / ((SELECT vhi FROM stats) - (SELECT vlo FROM stats) + 1e-9) AS hygiene_index_raw
+  FROM history h),
+raw_bounds AS (SELECT min(hygiene_index_raw) AS lo, max(hygiene_index_raw) AS hi FROM raw),
 scored AS (
-  SELECT r.*, 100 * (r.hygiene_index_raw - m.lo) / (m.hi - m.lo + 1e-9) AS hygiene_index
-  FROM raw r, (SELECT min(hygiene_index_raw) AS lo, max(hygiene_index_raw) AS hi FROM raw) m)"""
+  SELECT r.*, 100 * (r.hygiene_index_raw - (SELECT lo FROM raw_bounds))
+                  / ((SELECT hi FROM raw_bounds) - (SELECT lo FROM raw_bounds) + 1e-9) AS hygiene_index
+  FROM raw r)"""
 
 
 def summary_sql(area: str = "zipcode", unit: str = "month") -> str:

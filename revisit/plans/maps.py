@@ -52,14 +52,18 @@ joined AS (SELECT j.feature_id, j.zipcode, j.period, j.mean_hygiene_index, g.geo
            FROM ({BOUNDARY_VALUE_JOIN_SQL}) j JOIN geoms g USING (feature_id)),
 bounds AS (SELECT min(mean_hygiene_index) AS lo, max(mean_hygiene_index) AS hi FROM joined)
 SELECT feature_id, zipcode, period, mean_hygiene_index,
-       CASE WHEN mean_hygiene_index IS NULL THEN NULL WHEN hi = lo THEN 1
-            ELSE CAST(least(1 + floor(6 * (mean_hygiene_index - lo) / (hi - lo)), 6) AS INTEGER) END AS class,
+       CASE WHEN mean_hygiene_index IS NULL THEN NULL
+            WHEN (SELECT hi FROM bounds) = (SELECT lo FROM bounds) THEN 1
+            ELSE CAST(least(1 + floor(6 * (mean_hygiene_index - (SELECT lo FROM bounds))
+                                      / ((SELECT hi FROM bounds) - (SELECT lo FROM bounds))), 6) AS INTEGER) END AS class,
        geometry
-FROM joined, bounds"""
+FROM joined"""
 
 CHOROPLETH_CLASSES_SQL = f"""WITH layer AS ({MAP_LAYER_SQL}),
 bounds AS (SELECT min(mean_hygiene_index) AS lo, max(mean_hygiene_index) AS hi FROM layer),
 classes AS (SELECT CAST(range AS INTEGER) AS class FROM range(1, 7))
-SELECT c.class, lo + (c.class - 1) * (hi - lo) / 6 AS lower, lo + c.class * (hi - lo) / 6 AS upper,
+SELECT c.class,
+       (SELECT lo FROM bounds) + (c.class - 1) * ((SELECT hi FROM bounds) - (SELECT lo FROM bounds)) / 6 AS lower,
+       (SELECT lo FROM bounds) + c.class * ((SELECT hi FROM bounds) - (SELECT lo FROM bounds)) / 6 AS upper,
        (SELECT count(*) FROM layer WHERE layer.class = c.class) AS features
-FROM classes c, bounds WHERE lo IS NOT NULL"""
+FROM classes c WHERE (SELECT lo FROM bounds) IS NOT NULL"""
