@@ -84,6 +84,8 @@ def history_stream(
         merged = merge_partials(fresh if prev is None else prev.unionByName(fresh))
         partials.write(merged, batch_id)
         history.write(history_from_partials(spark.read.parquet(partials.path(batch_id))), batch_id)
+        partials.prune(spark, batch_id)
+        history.prune(spark, batch_id)
 
     return _start(rows.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 
@@ -115,6 +117,8 @@ def area_month_count_stream(
             ),
             batch_id,
         )
+        visits.prune(spark, batch_id)
+        counts.prune(spark, batch_id)
 
     return _start(rows.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 
@@ -199,6 +203,7 @@ def late_row_stream(
         late, new_state = late_rows(batch, state, slack_days)
         side.write(late, batch_id)
         marks.write(new_state, batch_id)
+        marks.prune(spark, batch_id)
 
     return _start(rows.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 
@@ -241,5 +246,6 @@ def upsert_stream(rows: DataFrame, table_dir: str, checkpoint_dir: str, availabl
         prev = versions.before(batch.sparkSession, batch_id)
         merged = batch if prev is None else prev.select(*batch.columns).unionByName(batch)
         versions.write(latest_versions(merged), batch_id)
+        versions.prune(batch.sparkSession, batch_id)
 
     return _start(rows.writeStream.foreachBatch(step), checkpoint_dir, available_now)

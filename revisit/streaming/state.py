@@ -29,6 +29,7 @@ class BatchVersions:
 
     def __init__(self, root: str):
         self.root = root
+        self._written: set[int] = set()
 
     def path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"batch={batch_id:012d}")
@@ -62,3 +63,22 @@ class BatchVersions:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
+        self._written.add(batch_id)
+
+    def prune(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove versions this query wrote that no replay can read any more.
+
+        Spark commits a batch before it starts the next one, so while batch
+        ``batch_id`` runs, only its own version and the newest one before it can
+        still be read by a replay.  Only versions written by this running query
+        are removed; versions left by earlier runs stay untouched.
+        """
+        earlier = [v for v in self._written if v < batch_id]
+        if not earlier:
+            return
+        keep = max(earlier)
+        fs, _ = _fs(spark, self.root)
+        for old in sorted(v for v in self._written if v < keep):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(old))
+            fs.delete(path, True)
+            self._written.discard(old)

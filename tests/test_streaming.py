@@ -125,3 +125,18 @@ def test_page_stream_equals_batch_landing(spark, tmp_path):
     streamed = landed_pages(spark, work)
     batch = land_pages(parse_pages(pages))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_state_keeps_only_replayable_versions(spark, tmp_path):
+    versions = BatchVersions(str(tmp_path / "state"))
+    df = spark.range(3)
+    for batch in (0, 1, 2, 4):
+        versions.write(df, batch)
+        versions.prune(spark, batch)
+    assert versions.versions(spark) == [2, 4]
+    assert versions.before(spark, 4).count() == 3
+    # Versions left by an earlier run are never removed.
+    later = BatchVersions(str(tmp_path / "state"))
+    later.write(df, 5)
+    later.prune(spark, 5)
+    assert versions.versions(spark) == [2, 4, 5]
