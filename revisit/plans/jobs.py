@@ -164,3 +164,22 @@ SELECT camis, inspection_date, zipcode, violation_count, critical_violations, sc
 FROM scored"""
 
 AREA_SUMMARY_JOB_SQL = common.summary_sql("zipcode", "month")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the whole analysis over a data folder (``python -m revisit.plans.jobs DATA_DIR`` or spark-submit)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Run the inspection analysis jobs over a folder of tables.")
+    parser.add_argument("data_dir", help="folder holding inspection_rows.parquet and zip_boundaries.parquet")
+    parser.add_argument("--output-dir", help="shared folder for the outputs (default: revisit.output.dir)")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("revisit-analysis").getOrCreate()
+    if args.output_dir:
+        spark.conf.set("revisit.output.dir", args.output_dir)
+    for row in analysis_job(spark, args.data_dir).collect():
+        log.warning("%s: %s, %d rows", row["output"], row["status"], row["rows_written"])
+
+
+if __name__ == "__main__":
+    main()
