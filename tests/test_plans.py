@@ -99,3 +99,17 @@ def test_plans_stay_in_the_jvm(spark, small_dir, query):
     plan = plan_text(query(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [visits.area_month_summary, reports.closure_reopen_intervals, maps.map_layer])
+def test_results_do_not_depend_on_partitioning(spark, small_dir, query):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            df = query(spark, small_dir)
+            results.append(Counter(tuple(norm(r[c]) for c in df.columns if c != "geometry") for r in df.collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
