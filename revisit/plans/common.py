@@ -15,6 +15,7 @@ from revisit.operators.cleaning import clean_records
 from revisit.operators.history import establishment_history
 from revisit.operators.scoring import hygiene_index
 from revisit.operators.summary import area_period_summary
+from revisit.plans.records import CRITICAL_FLAG_SQL, PARSED_DATE_SQL, PARSED_NUMBER_SQL
 from revisit.sources import inspection_rows, zip_boundaries
 from revisit.sources.tables import checkpoint_dir
 from revisit.sources.boundaries import load_boundaries
@@ -119,13 +120,10 @@ edges AS (
 boxes AS (SELECT feature_id, any_value(zipcode) AS zipcode, min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax
           FROM vertices GROUP BY feature_id)"""
 
-_NUM = r"""CASE WHEN regexp_full_match({c}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-     AND NOT isinf(TRY_CAST(regexp_extract({c}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS DOUBLE))
-  THEN TRY_CAST(regexp_extract({c}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS DOUBLE) END"""
 
 # Every landed row with its parsed point and the features strictly containing it.
 POINT_MATCHES_SQL = f"""{BOUNDARY_EDGES_SQL},
-pts AS (SELECT row_number() OVER () AS rid, *, {_NUM.format(c='longitude')} AS px, {_NUM.format(c='latitude')} AS py
+pts AS (SELECT row_number() OVER () AS rid, *, {PARSED_NUMBER_SQL.format(c='longitude')} AS px, {PARSED_NUMBER_SQL.format(c='latitude')} AS py
         FROM inspection_rows),
 cand AS (SELECT p.rid, p.px, p.py, bx.feature_id, bx.zipcode FROM pts p JOIN boxes bx
          ON p.px > bx.xmin AND p.px < bx.xmax AND p.py > bx.ymin AND p.py < bx.ymax),
@@ -143,32 +141,21 @@ contained AS (
   SELECT rid, feature_id, zipcode FROM tested GROUP BY rid, feature_id, zipcode
   HAVING bool_or(crossings % 2 = 1) AND NOT bool_or(on_edge))"""
 
-_DATE = r"""CASE
-  WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}')
-    THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g')
-  WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d')
-  WHEN regexp_full_match({c}, '\d{{2}}/\d{{2}}/\d{{4}}') THEN try_strptime({c}, '%m/%d/%Y')
-END"""
 
-_FLAG = """coalesce(
-  lower({c}) LIKE '%rodent%' OR lower({c}) LIKE '%roaches%' OR lower({c}) LIKE '%sewage%'
-  OR lower({c}) LIKE '%no hot%' OR lower({c}) LIKE '%improper holding%' OR lower({c}) LIKE '%critical%'
-  OR lower({c}) LIKE '%major%' OR lower({c}) LIKE '%risk%' OR lower({c}) LIKE '%imminent%'
-  OR lower({c}) LIKE '%closure%', false)"""
 
 # The cleaned table: typed fields, raw copies, flag, parsed coordinates and assigned ZIP.
 CLEANED_ROWS_SQL = f"""{POINT_MATCHES_SQL},
 polygon AS (SELECT rid, min(zipcode) AS polygon_zipcode FROM contained GROUP BY rid),
 cleaned AS (
   SELECT p.rid, p.source_page, p.source_line, p.landed_at, p.camis, p.dba,
-         CAST({_DATE.format(c='p.inspection_date')} AS TIMESTAMP) AS inspection_date,
+         CAST({PARSED_DATE_SQL.format(c='p.inspection_date')} AS TIMESTAMP) AS inspection_date,
          p.inspection_date AS RAW_inspection_date,
-         {_NUM.format(c='p.score')} AS score, p.score AS RAW_score,
+         {PARSED_NUMBER_SQL.format(c='p.score')} AS score, p.score AS RAW_score,
          CASE WHEN regexp_replace(upper(p.grade), '^\\s+|\\s+$', '', 'g') = 'N/A' THEN 'NOT APPLICABLE'
               ELSE regexp_replace(upper(p.grade), '^\\s+|\\s+$', '', 'g') END AS grade,
          p.grade AS RAW_grade, p.violation_code, p.violation_description,
          p.violation_description AS RAW_violation_description,
-         {_FLAG.format(c='p.violation_description')} AS is_critical_description,
+         {CRITICAL_FLAG_SQL.format(c='p.violation_description')} AS is_critical_description,
          p.critical_flag, p.action, p.record_date, p.cuisine, p.boro, p.nta, p.inspection_type,
          p.px AS longitude, p.py AS latitude,
          lpad(substring(p.zipcode, 1, 5), 5, '0') AS stated_zipcode, g.polygon_zipcode,
