@@ -27,16 +27,26 @@ DEFAULT_CELL = 0.0025
 # Cells are widened by this many degrees when edges are assigned to them, so
 # rounding in floor(x / size) can never put a point outside its cell's edges.
 CELL_MARGIN = 1e-9
-# Distance in degrees under which a point counts as lying on an edge.
-EDGE_TOLERANCE = 1e-12
+# Coordinates are scaled by 2**47 for the orientation test: lon/lat doubles of
+# magnitude 32 to 128 then become exact integers, whose cross products are
+# exact in decimal(38, 0), so "on an edge" and "left of an edge" are decided
+# without rounding.  Smaller magnitudes are rounded to 2**-47 degrees.
+EXACT_SCALE = 2.0**47
 # Boundary features up to which the cell table is broadcast to every task.
 # At the default cell size a ZIP-sized feature spans about 150 cells, each a
 # few hundred bytes, so this keeps the broadcast well under 100 MB.
 BROADCAST_FEATURES = 2_000
 
 
+def exact(v: Column) -> Column:
+    """A coordinate as a scaled integer for exact orientation tests."""
+    return (v * F.lit(EXACT_SCALE)).cast("decimal(38,0)")
+
+
 def feature_edges(geometry: Column) -> Column:
-    """All ring edges of a multipolygon as ``struct(poly, ax, ay, bx, by)``.
+    """All ring edges of a multipolygon as ``struct(poly, ax, ay, bx, by, ...)``.
+
+    Each edge also carries its scaled integer end points (``axi`` ... ``byi``).
 
     The last vertex of a ring joins back to the first, so open and closed rings
     both work; a closed ring gives one zero-length edge, which is harmless.
@@ -52,6 +62,10 @@ def feature_edges(geometry: Column) -> Column:
                 ring[i][1].alias("ay"),
                 ring[(i + 1) % n][0].alias("bx"),
                 ring[(i + 1) % n][1].alias("by"),
+                exact(ring[i][0]).alias("axi"),
+                exact(ring[i][1]).alias("ayi"),
+                exact(ring[(i + 1) % n][0]).alias("bxi"),
+                exact(ring[(i + 1) % n][1]).alias("byi"),
             ),
         )
 
@@ -65,39 +79,42 @@ def feature_edges(geometry: Column) -> Column:
     )
 
 
-def _on_edge(e, x: Column, y: Column, tol: float) -> Column:
-    dx = e["bx"] - e["ax"]
-    dy = e["by"] - e["ay"]
-    cross = dx * (y - e["ay"]) - dy * (x - e["ax"])
-    length = F.sqrt(dx * dx + dy * dy)
+def _orientation(e, xi: Column, yi: Column) -> Column:
+    """Exact (bx - ax)(y - ay) - (by - ay)(x - ax): positive left of the edge."""
+    return (e["bxi"] - e["axi"]) * (yi - e["ayi"]) - (e["byi"] - e["ayi"]) * (xi - e["axi"])
+
+
+def _on_edge(e, x: Column, y: Column, xi: Column, yi: Column) -> Column:
     in_box = (
-        (x >= F.least(e["ax"], e["bx"]) - tol)
-        & (x <= F.greatest(e["ax"], e["bx"]) + tol)
-        & (y >= F.least(e["ay"], e["by"]) - tol)
-        & (y <= F.greatest(e["ay"], e["by"]) + tol)
+        (x >= F.least(e["ax"], e["bx"]))
+        & (x <= F.greatest(e["ax"], e["bx"]))
+        & (y >= F.least(e["ay"], e["by"]))
+        & (y <= F.greatest(e["ay"], e["by"]))
     )
-    return in_box & (F.abs(cross) <= length * tol)
+    return in_box & (_orientation(e, xi, yi) == 0)
 
 
-def _crosses(e, x: Column, y: Column) -> Column:
+def _crosses(e, y: Column, xi: Column, yi: Column) -> Column:
     # The edge straddles the horizontal line through the point and meets it to
-    # the point's right.  Written without a division so that no zero divisor
-    # can occur under ANSI mode.
-    dy = e["by"] - e["ay"]
-    side = (x - e["ax"]) * dy - (e["bx"] - e["ax"]) * (y - e["ay"])
-    return ((e["ay"] > y) != (e["by"] > y)) & (side * F.signum(dy) < 0)
+    # the point's right: the point is on the edge's left when it runs upwards,
+    # on its right when it runs downwards.
+    straddles = (e["ay"] > y) != (e["by"] > y)
+    turn = _orientation(e, xi, yi)
+    return straddles & F.when(e["by"] > e["ay"], turn > 0).otherwise(turn < 0)
 
 
-def contains(edges: Column, polygons: Column, x: Column, y: Column, tol: float = EDGE_TOLERANCE) -> Column:
+def contains(edges: Column, polygons: Column, x: Column, y: Column) -> Column:
     """True when (x, y) is strictly inside one polygon of the feature.
 
     Inside means an odd number of crossings over the polygon's rings (holes
-    excluded) and no edge or vertex of any ring within ``tol``.
+    excluded) and no edge or vertex of any ring through the point, both
+    decided exactly.
     """
-    on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y, tol))
+    xi, yi = exact(x), exact(y)
+    on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y, xi, yi))
     inside = F.exists(
         F.sequence(F.lit(0), polygons - 1),
-        lambda p: F.size(F.filter(edges, lambda e: (e["poly"] == p) & _crosses(e, x, y))) % 2 == 1,
+        lambda p: F.size(F.filter(edges, lambda e: (e["poly"] == p) & _crosses(e, y, xi, yi))) % 2 == 1,
     )
     return ~on_boundary & inside
 
@@ -195,7 +212,7 @@ def attach_candidates(
     return joined.drop("_cx", "_cy", "cell_x", "cell_y")
 
 
-def containing_features(x: str, y: str, tol: float = EDGE_TOLERANCE) -> Column:
+def containing_features(x: str, y: str) -> Column:
     """Candidates whose interior strictly contains the point, in candidate order."""
     px, py = F.col(x), F.col(y)
     return F.filter(
@@ -204,7 +221,7 @@ def containing_features(x: str, y: str, tol: float = EDGE_TOLERANCE) -> Column:
         & (px < f["xmax"])
         & (py > f["ymin"])
         & (py < f["ymax"])
-        & F.when(f["touches"], contains(f["edges"], f["polygons"], px, py, tol)).otherwise(f["inside"]),
+        & F.when(f["touches"], contains(f["edges"], f["polygons"], px, py)).otherwise(f["inside"]),
     )
 
 

@@ -130,12 +130,14 @@ cand AS (SELECT p.rid, p.px, p.py, bx.feature_id, bx.zipcode FROM pts p JOIN box
 tested AS (
   SELECT c.rid, c.feature_id, c.zipcode, e.pi,
          sum(CASE WHEN (e.ay > c.py) <> (e.by > c.py)
-                   AND c.px < (e.bx - e.ax) * (c.py - e.ay) / (e.by - e.ay) + e.ax THEN 1 ELSE 0 END) AS crossings,
-         bool_or(c.px BETWEEN least(e.ax, e.bx) - 1e-12 AND greatest(e.ax, e.bx) + 1e-12
-                 AND c.py BETWEEN least(e.ay, e.by) - 1e-12 AND greatest(e.ay, e.by) + 1e-12
-                 AND abs((e.bx - e.ax) * (c.py - e.ay) - (e.by - e.ay) * (c.px - e.ax))
-                     <= 1e-12 * sqrt((e.bx - e.ax) ^ 2 + (e.by - e.ay) ^ 2)) AS on_edge
-  FROM cand c JOIN edges e ON e.feature_id = c.feature_id
+                   AND sign(o.turn) = sign(e.by - e.ay) THEN 1 ELSE 0 END) AS crossings,
+         bool_or(c.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                 AND c.py BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by) AND o.turn = 0) AS on_edge
+  FROM cand c JOIN edges e ON e.feature_id = c.feature_id,
+  LATERAL (SELECT (CAST(e.bx * 140737488355328 AS HUGEINT) - CAST(e.ax * 140737488355328 AS HUGEINT))
+                  * (CAST(c.py * 140737488355328 AS HUGEINT) - CAST(e.ay * 140737488355328 AS HUGEINT))
+                - (CAST(e.by * 140737488355328 AS HUGEINT) - CAST(e.ay * 140737488355328 AS HUGEINT))
+                  * (CAST(c.px * 140737488355328 AS HUGEINT) - CAST(e.ax * 140737488355328 AS HUGEINT)) AS turn) o
   GROUP BY c.rid, c.feature_id, c.zipcode, e.pi),
 contained AS (
   SELECT rid, feature_id, zipcode FROM tested GROUP BY rid, feature_id, zipcode

@@ -199,3 +199,36 @@ def test_zip_column_is_found_by_name(spark):
     assert load_boundaries(df).first()["zipcode"] == "00123"
     with pytest.raises(ValueError, match="no ZIP column"):
         load_boundaries(df.drop("ZIP"))
+
+
+def exact_inside(poly, x, y):
+    """Even-odd test in exact rational arithmetic on the float coordinates."""
+    from fractions import Fraction as Q
+
+    X, Y = Q(x), Q(y)
+    crossings = 0
+    for ring in poly:
+        for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
+            AX, AY, BX, BY = Q(ax), Q(ay), Q(bx), Q(by)
+            turn = (BX - AX) * (Y - AY) - (BY - AY) * (X - AX)
+            if min(AX, BX) <= X <= max(AX, BX) and min(AY, BY) <= Y <= max(AY, BY) and turn == 0:
+                return False
+            if (AY > Y) != (BY > Y) and (turn > 0 if BY > AY else turn < 0):
+                crossings += 1
+    return crossings % 2 == 1
+
+
+def test_points_next_to_edges_are_decided_exactly(spark):
+    rng = random.Random(21)
+    ring = [[-73.95 + 0.01 * rng.random(), 40.70 + 0.01 * rng.random()] for _ in range(3)]
+    ring = [[-73.96, 40.69], [-73.91, 40.695], *sorted(ring), [-73.93, 40.74], [-73.96, 40.69]]
+    poly = [ring]
+    feats = spark.createDataFrame([(1, "Z", [poly])], GEOM)
+    pts = []
+    for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+        for t in (0.5, 0.25, 1 / 3):
+            pts.append((ax + t * (bx - ax), ay + t * (by - ay)))
+    pts += [(x + d, y) for x, y in pts for d in (1e-15, -1e-15)]
+    got = {r["id"]: r["feature_id"] is not None for r in point_in_polygon_matches(points(spark, pts), "x", "y", feats).collect()}
+    for i, (x, y) in enumerate(pts):
+        assert got[i] == exact_inside(poly, x, y), (x, y)
