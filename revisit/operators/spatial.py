@@ -27,10 +27,11 @@ DEFAULT_CELL = 0.0025
 # Cells are widened by this many degrees when edges are assigned to them, so
 # rounding in floor(x / size) can never put a point outside its cell's edges.
 CELL_MARGIN = 1e-9
-# Coordinates are scaled by 2**47 for the orientation test: lon/lat doubles of
-# magnitude 32 to 128 then become exact integers, whose cross products are
-# exact in decimal(38, 0), so "on an edge" and "left of an edge" are decided
-# without rounding.  Smaller magnitudes are rounded to 2**-47 degrees.
+# Near an edge's line the orientation test falls back to coordinates scaled by
+# 2**47: lon/lat doubles of magnitude 32 to 128 then become exact integers,
+# whose cross products are exact in decimal(38, 0), so "on an edge" and "left of
+# an edge" are decided without rounding.  Smaller magnitudes are rounded to
+# 2**-47 degrees.
 EXACT_SCALE = 2.0**47
 # Boundary features up to which the cell table is broadcast to every task.
 # At the default cell size a ZIP-sized feature spans about 150 cells, each a
@@ -79,28 +80,48 @@ def feature_edges(geometry: Column) -> Column:
     )
 
 
-def _orientation(e, xi: Column, yi: Column) -> Column:
-    """Exact (bx - ax)(y - ay) - (by - ay)(x - ax): positive left of the edge."""
-    return (e["bxi"] - e["axi"]) * (yi - e["ayi"]) - (e["byi"] - e["ayi"]) * (xi - e["axi"])
+# Relative error bound of the floating-point orientation (Shewchuk's orient2d
+# bound is about 3.3e-16); beyond it the sign of the double result is certain.
+ORIENTATION_BOUND = 1e-15
 
 
-def _on_edge(e, x: Column, y: Column, xi: Column, yi: Column) -> Column:
+def _orientation_sign(e, x: Column, y: Column) -> Column:
+    """Sign of (bx - ax)(y - ay) - (by - ay)(x - ax): 1 left of the edge, -1 right, 0 on its line.
+
+    Computed in doubles and trusted when the result is clear of the rounding
+    bound; otherwise, only for points next to the edge's line, recomputed
+    exactly on scaled integers.
+    """
+    t1 = (e["bx"] - e["ax"]) * (y - e["ay"])
+    t2 = (e["by"] - e["ay"]) * (x - e["ax"])
+    det = t1 - t2
+    bound = (F.abs(t1) + F.abs(t2)) * F.lit(ORIENTATION_BOUND)
+    xi, yi = exact(x), exact(y)
+    exact_det = (e["bxi"] - e["axi"]) * (yi - e["ayi"]) - (e["byi"] - e["ayi"]) * (xi - e["axi"])
+    return (
+        F.when(det > bound, F.lit(1))
+        .when(det < -bound, F.lit(-1))
+        .otherwise(F.signum(exact_det).cast("int"))
+    )
+
+
+def _on_edge(e, x: Column, y: Column) -> Column:
     in_box = (
         (x >= F.least(e["ax"], e["bx"]))
         & (x <= F.greatest(e["ax"], e["bx"]))
         & (y >= F.least(e["ay"], e["by"]))
         & (y <= F.greatest(e["ay"], e["by"]))
     )
-    return in_box & (_orientation(e, xi, yi) == 0)
+    return in_box & (_orientation_sign(e, x, y) == 0)
 
 
-def _crosses(e, y: Column, xi: Column, yi: Column) -> Column:
+def _crosses(e, x: Column, y: Column) -> Column:
     # The edge straddles the horizontal line through the point and meets it to
     # the point's right: the point is on the edge's left when it runs upwards,
     # on its right when it runs downwards.
     straddles = (e["ay"] > y) != (e["by"] > y)
-    turn = _orientation(e, xi, yi)
-    return straddles & F.when(e["by"] > e["ay"], turn > 0).otherwise(turn < 0)
+    upward = F.when(e["by"] > e["ay"], F.lit(1)).otherwise(F.lit(-1))
+    return straddles & (_orientation_sign(e, x, y) == upward)
 
 
 def contains(edges: Column, polygons: Column, x: Column, y: Column) -> Column:
@@ -110,11 +131,10 @@ def contains(edges: Column, polygons: Column, x: Column, y: Column) -> Column:
     excluded) and no edge or vertex of any ring through the point, both
     decided exactly.
     """
-    xi, yi = exact(x), exact(y)
-    on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y, xi, yi))
+    on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y))
     inside = F.exists(
         F.sequence(F.lit(0), polygons - 1),
-        lambda p: F.size(F.filter(edges, lambda e: (e["poly"] == p) & _crosses(e, y, xi, yi))) % 2 == 1,
+        lambda p: F.size(F.filter(edges, lambda e: (e["poly"] == p) & _crosses(e, x, y))) % 2 == 1,
     )
     return ~on_boundary & inside
 
