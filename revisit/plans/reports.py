@@ -225,3 +225,7 @@ SELECT source_page, count(*) AS dated_rows,
        (SELECT count(*) FROM late l WHERE l.source_page = dated.source_page) AS late_rows,
        (SELECT max(days) FROM late l WHERE l.source_page = dated.source_page) AS max_lateness_days
 FROM dated GROUP BY source_page"""
+
+APPROX_TOP_VIOLATION_CODES_SQL = """
+SELECT violation_code, count(*) AS citations FROM inspection_rows WHERE violation_code IS NOT NULL
+GROUP BY violation_code ORDER BY citations DESC, violation_code LIMIT 20"""
