@@ -45,9 +45,7 @@ def exact(v: Column) -> Column:
 
 
 def feature_edges(geometry: Column) -> Column:
-    """All ring edges of a multipolygon as ``struct(poly, ax, ay, bx, by, ...)``.
-
-    Each edge also carries its scaled integer end points (``axi`` ... ``byi``).
+    """All ring edges of a multipolygon as ``struct(poly, ax, ay, bx, by)``.
 
     The last vertex of a ring joins back to the first, so open and closed rings
     both work; a closed ring gives one zero-length edge, which is harmless.
@@ -63,10 +61,6 @@ def feature_edges(geometry: Column) -> Column:
                 ring[i][1].alias("ay"),
                 ring[(i + 1) % n][0].alias("bx"),
                 ring[(i + 1) % n][1].alias("by"),
-                exact(ring[i][0]).alias("axi"),
-                exact(ring[i][1]).alias("ayi"),
-                exact(ring[(i + 1) % n][0]).alias("bxi"),
-                exact(ring[(i + 1) % n][1]).alias("byi"),
             ),
         )
 
@@ -96,8 +90,8 @@ def _orientation_sign(e, x: Column, y: Column) -> Column:
     t2 = (e["by"] - e["ay"]) * (x - e["ax"])
     det = t1 - t2
     bound = (F.abs(t1) + F.abs(t2)) * F.lit(ORIENTATION_BOUND)
-    xi, yi = exact(x), exact(y)
-    exact_det = (e["bxi"] - e["axi"]) * (yi - e["ayi"]) - (e["byi"] - e["ayi"]) * (xi - e["axi"])
+    ax, ay, bx, by = exact(e["ax"]), exact(e["ay"]), exact(e["bx"]), exact(e["by"])
+    exact_det = (bx - ax) * (exact(y) - ay) - (by - ay) * (exact(x) - ax)
     return (
         F.when(det > bound, F.lit(1))
         .when(det < -bound, F.lit(-1))
