@@ -144,8 +144,9 @@ def near_duplicates(
     )
     clusters = clusters.union(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("node") / BLOCK).cast("int").alias("blocks"))
+    # The list of clustered documents grows with the corpus, so it is never broadcast to the texts.
     members = (
-        texts.join(clusters.withColumnRenamed("node", "doc"), "doc")
+        texts.join(clusters.withColumnRenamed("node", "doc").hint("merge"), "doc")
         .select(F.col("doc").alias("node"), "cluster", "text")
         .mapInPandas(_shingles, "node long, cluster long, shingles binary")
         .join(blocks, "cluster")
