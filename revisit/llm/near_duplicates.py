@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -38,22 +39,19 @@ BLOCK = 256
 _COLUMNS = 8192
 
 
-def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch["doc"], batch["text"]):
+        sizes, contents, bands = [], [], []
+        for text in batch["text"].to_pylist():
             shingles = shingle_set(text)
-            content, bands = None, None
-            if len(shingles):
-                content = xxh3_128_digest(shingles.tobytes())
-                lowest = signature(shingles, BANDS * ROWS)
-                # The band's number seeds its hash, so equal rows of different bands stay apart.
-                bands = [
-                    np.uint64(xxh3_64_intdigest(lowest[i * ROWS : (i + 1) * ROWS].tobytes(), seed=i)).astype(np.int64)
-                    for i in range(BANDS)
-                ]
-            rows.append((doc, len(shingles), content, bands))
-        yield pd.DataFrame(rows, columns=["doc", "n_shingles", "content", "bands"])
+            sizes.append(len(shingles))
+            contents.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+            # The band's number seeds its hash, so equal rows of different bands stay apart.
+            lowest = signature(shingles, BANDS * ROWS).reshape(BANDS, ROWS) if len(shingles) else []
+            hashes = [xxh3_64_intdigest(row.tobytes(), seed=i) for i, row in enumerate(lowest)]
+            bands.append(np.array(hashes, dtype=np.uint64).view(np.int64))
+        columns = [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch["doc"], *columns], names=["doc", "n_shingles", "content", "bands"])
 
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +124,7 @@ def near_duplicates(
     run = run or RunFolder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     features = run.keep(
-        texts.mapInPandas(_features, "doc long, n_shingles long, content binary, bands array<long>"), "features"
+        texts.mapInArrow(_features, "doc long, n_shingles long, content binary, bands array<long>"), "features"
     )
     named = features.where("content IS NOT NULL AND doc IS NOT NULL")
     classes = run.keep(
