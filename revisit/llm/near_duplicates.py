@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -173,6 +173,19 @@ def near_duplicates(
     )
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, and one row of each ``doc_id``.
+
+    Of rows that share an id, the one with the lowest text hash stays; rows without
+    an id all stay.
+    """
+    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    left = docs.join(copies.hint("merge"), "doc_id", "left_anti")
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    first = left.withColumn("_place", F.row_number().over(order)).where("_place = 1 OR doc_id IS NULL")
+    return first.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and which document of each group to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

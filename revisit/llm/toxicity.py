@@ -90,7 +90,7 @@ def _matrix(rows: list, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit_weights(
-    features: list, labels: np.ndarray, pairs: list, names: list[str], penalty: float = 1.0, decay: float = 1e-4, steps: int = 400
+    features: list, labels: np.ndarray, pairs: list, names: list[str], penalty: float = 1.0, decay: float = 3e-4, steps: int = 400
 ) -> tuple[dict[str, float], float]:
     """Weights and intercept that minimise log loss, counterfactual changes and weight sizes.
 
@@ -167,10 +167,20 @@ def toxicity(text: Column, model: tuple[dict[str, float], float]) -> Column:
     return score(text)
 
 
+def held_out() -> Column:
+    """The fourth of the documents whose labels the model never sees; false for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` (with ``doc_id, text``) scored below the threshold by a model trained on ``labels``."""
+    model = train(docs, labels.where(~held_out()))
+    return docs.where(toxicity(F.col("text"), model) < THRESHOLD)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, by a model that never saw a fourth of the documents' labels."""
+    """``doc_id, held_out, score, predicted`` for every document; held-out ones measure the model."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = train(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    model = train(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
