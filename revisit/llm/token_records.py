@@ -34,7 +34,8 @@ from revisit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-_HEAD, _TAIL = struct.Struct("<QI"), struct.Struct("<I")
+# Bytes before and after a record's payload.
+_HEAD, _TAIL = 12, 4
 # Words whose ids a task remembers at a time, and words encoded in one call.
 _REMEMBERED, _TOGETHER = 400_000, 1000
 # White space to Python's split() but not to tokenizers.
@@ -61,16 +62,16 @@ def masked_crc(data: bytes) -> int:
 def frame(payload: bytes) -> bytes:
     """One record of a file."""
     length = struct.pack("<Q", len(payload))
-    return length + _TAIL.pack(masked_crc(length)) + payload + _TAIL.pack(masked_crc(payload))
+    return length + struct.pack("<I", masked_crc(length)) + payload + struct.pack("<I", masked_crc(payload))
 
 
 def read_frame(data: bytes) -> bytes:
     """The payload of one record; fails if a checksum or the length is wrong."""
-    length, check = _HEAD.unpack_from(data)
-    if masked_crc(data[:8]) != check or len(data) != _HEAD.size + length + _TAIL.size:
+    length, check = struct.unpack_from("<QI", data)
+    if masked_crc(data[:8]) != check or len(data) != _HEAD + length + _TAIL:
         raise ValueError("a token record has a damaged length")
-    payload = data[_HEAD.size : -_TAIL.size]
-    if masked_crc(payload) != _TAIL.unpack(data[-_TAIL.size :])[0]:
+    payload = data[_HEAD : -_TAIL]
+    if masked_crc(payload) != struct.unpack("<I", data[-_TAIL :])[0]:
         raise ValueError("a token record has a damaged payload")
     return payload
 
@@ -202,7 +203,7 @@ def document_token_records(spark: SparkSession, data_dir: str, tokenizer_path: s
     )
     # One row per file, ordered to count the ids of the files before it.
     shards = index.groupBy("shard").agg(F.max_by(F.struct("before", "length", "width"), "offset").alias("last"))
-    ids = F.col("last.before") + F.expr(f"(last.length - {_HEAD.size + _TAIL.size}) div last.width")
+    ids = F.col("last.before") + F.expr(f"(last.length - {_HEAD + _TAIL}) div last.width")
     earlier = shards.select("shard", (F.sum(ids).over(Window.orderBy("shard")) - ids).alias("earlier"))
     return found.join(earlier, "shard").select(
         "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
