@@ -56,9 +56,9 @@ NULL_TOKENS = (
 )
 
 # Accepted visit-time layouts, tried in this order; each must match the whole text.
-_ISO_MILLIS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"  # yyyy-MM-dd'T'HH:mm:ss.SSS
-_ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"  # yyyy-MM-dd
-_US_DAY = r"^\d{2}/\d{2}/\d{4}$"  # MM/dd/yyyy
+_ISO_MILLIS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"  # yyyy-MM-dd'T'HH:mm:ss.SSS
+_ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"  # yyyy-MM-dd
+_US_DAY = r"^\d{2}/\d{2}/\d{4}\z"  # MM/dd/yyyy
 
 # A decimal number with optional blanks around it, sign, fraction and exponent.
 _NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"

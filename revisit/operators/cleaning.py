@@ -118,6 +118,8 @@ CLEANED_COLUMNS = (
     "source_file",
     "source_page",
     "source_line",
+    "download_id",
+    "row_order",
     "landed_at",
     "camis",
     "dba",

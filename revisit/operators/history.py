@@ -29,9 +29,10 @@ def row_order(df: DataFrame) -> Column | None:
     """Landing order of the rows, when the table records it.
 
     Landed tables carry ``source_page, source_line``; CSV files read with
-    ``load_csv`` carry ``source_file, source_line``.
+    ``load_csv`` carry ``source_file, source_line``, and landed export pages
+    ``download_id, row_order``.
     """
-    for cols in (("source_page", "source_line"), ("source_file", "source_line")):
+    for cols in (("source_page", "source_line"), ("source_file", "source_line"), ("download_id", "row_order")):
         if all(c in df.columns for c in cols):
             return F.struct(F.col(cols[0]).alias("source_page"), F.col(cols[1]).alias("source_line"))
     return None
@@ -108,7 +109,7 @@ def visit_partials(
     count_col = "violation_code" if "violation_code" in cleaned.columns else "violation_description"
     order = row_order(cleaned)
     if order is None:
-        order = F.struct(F.lit(0).alias("source_page"), F.lit(0).alias("source_line"))
+        raise ValueError("history needs the rows' landing order, such as source_page and source_line")
 
     def first(c):
         return F.min(F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))).alias(c)

@@ -12,8 +12,8 @@ Spark has no spatial index, so the join is an equi-join on a grid cell:
    of any ring lies in no feature.
 
 The candidate table grows with the number of boundary features, not with the
-records.  It is broadcast when its row count is below a limit and otherwise
-shuffled on the cell key, where adaptive execution splits a hot cell.
+records.  Spark broadcasts it when its stored size is below the session's limit and
+otherwise shuffles on the cell key, where adaptive execution splits a hot cell.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revisit.sources.storage import RunFolder
+
 # Default grid cell size in degrees (about 250 m); a ZIP area spans about ten
 # cells a side, so most points fall in a cell that no boundary crosses.
 DEFAULT_CELL = 0.0025
@@ -33,10 +35,8 @@ CELL_MARGIN = 1e-9
 # an edge" are decided without rounding.  Smaller magnitudes are rounded to
 # 2**-47 degrees.
 EXACT_SCALE = 2.0**47
-# Boundary features up to which the cell table is broadcast to every task.
-# At the default cell size a ZIP-sized feature spans about 150 cells, each a
-# few hundred bytes, so this keeps the broadcast well under 100 MB.
-BROADCAST_FEATURES = 2_000
+# Cell column left of every possible coordinate, for rows without a point.
+NOWHERE = -(1 << 40)
 
 
 def exact(v: Column) -> Column:
@@ -201,23 +201,20 @@ def attach_candidates(
     y: str,
     boundaries: DataFrame,
     cell_size: float = DEFAULT_CELL,
-    broadcast_features: int = BROADCAST_FEATURES,
 ) -> DataFrame:
     """Left-join each point row to its cell's candidate features.
 
     Adds ``candidates`` (null when the point is missing or no feature box
-    reaches its cell).  The row count never changes.  The cell table is
-    broadcast only when the boundary table has at most ``broadcast_features``
-    rows (a count Parquet answers from file metadata); larger boundary sets are
-    joined by shuffling both sides on the cell key.
+    reaches its cell).  The row count never changes.  The cell table is stored
+    first, so Spark knows its size when it chooses how to join.
     """
-    cells = cell_candidates(boundaries, cell_size)
-    if boundaries.count() <= broadcast_features:
-        # Small and reused by every query over the same boundaries: Spark's
-        # cache manager matches the plan, so it is built once per session.
-        cells = F.broadcast(cells.cache())
+    cells = RunFolder(points.sparkSession, "boundary-cells").keep(cell_candidates(boundaries, cell_size), "cells")
     size = F.lit(cell_size)
-    keyed = points.withColumn("_cx", F.floor(F.col(x) / size)).withColumn("_cy", F.floor(F.col(y) / size))
+    # Rows without a point get one of many cells that no feature reaches, not one shared null key.
+    nowhere = NOWHERE - F.pmod(F.xxhash64(*points.columns), F.lit(100_000))
+    keyed = points.withColumn("_cx", F.coalesce(F.floor(F.col(x) / size), nowhere)).withColumn(
+        "_cy", F.coalesce(F.floor(F.col(y) / size), F.lit(0))
+    )
     joined = keyed.join(
         cells,
         (keyed["_cx"] == cells["cell_x"]) & (keyed["_cy"] == cells["cell_y"]),

@@ -17,7 +17,7 @@ from revisit.operators.scoring import hygiene_index
 from revisit.operators.summary import area_period_summary
 from revisit.plans.records import CRITICAL_FLAG_SQL, PARSED_DATE_SQL, PARSED_NUMBER_SQL
 from revisit.sources import inspection_rows, zip_boundaries
-from revisit.sources.tables import checkpoint_dir
+from revisit.sources.storage import RunFolder
 from revisit.sources.boundaries import load_boundaries
 
 
@@ -41,16 +41,13 @@ def history(spark: SparkSession, data_dir: str, carry: Iterable[str] = ("zipcode
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once to shared storage and read it from there.
 
     The hygiene index reads the history three times (two whole-table statistics
     and the rows), so the history is computed once and kept on reliable storage,
-    where it survives the loss of an executor.  Without a checkpoint folder the
-    plan is left as it is.
+    where it survives the loss of an executor.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    return RunFolder(df.sparkSession, "step").keep(df, "rows")
 
 
 def scored(spark: SparkSession, data_dir: str, carry: Iterable[str] = ("zipcode",)) -> DataFrame:

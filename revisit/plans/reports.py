@@ -59,7 +59,8 @@ def closure_reopen_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code, how often it is cited again at the establishment's next visit."""
-    rows = common.materialize(common.cleaned(spark, data_dir))
+    needed = ("source_page", "source_line", "camis", "inspection_date", "violation_code", "score", "grade", "action", "is_critical_description", "zipcode")
+    rows = common.materialize(common.cleaned(spark, data_dir).select(*needed))
     return reports.repeat_violation_codes(rows, establishment_history(rows))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.functions import NULL_TOKENS, null_if_token
+from revisit.sources.storage import RunFolder
 
 # Fields of an export record, in landed column order.
 EXPORT_FIELDS = (
@@ -70,6 +71,8 @@ def page_splitter():
     """
 
     def split(batches):
+        # A quoted note may be longer than the csv module's default limit.
+        csv.field_size_limit(2**31 - 1)
         for pdf in batches:
             out = []
             for page_id, download_id, offset, body in zip(
@@ -99,19 +102,23 @@ def download_roots(pages: DataFrame) -> DataFrame:
     The run table has one row per run, so the pointer-jumping rounds run on a
     tiny table; each round halves the remaining chain length.
     """
-    links = pages.select("run_id", "resumes_run_id").distinct()
+    run = RunFolder(pages.sparkSession, "export-runs")
+    links = run.keep(pages.select("run_id", "resumes_run_id").distinct(), "links")
     state = links.select("run_id", F.coalesce("resumes_run_id", "run_id").alias("root"))
-    for _ in range(MAX_CHAIN_ROUNDS):
+    for turn in range(MAX_CHAIN_ROUNDS):
         step = state.alias("s").join(state.alias("p"), F.col("s.root") == F.col("p.run_id"), "left")
         nxt = step.select(F.col("s.run_id").alias("run_id"), F.coalesce(F.col("p.root"), F.col("s.root")).alias("root"))
-        # Cached so that each round starts from the previous round's rows.
-        nxt = nxt.cache()
-        done = nxt.join(state, ["run_id", "root"], "left_anti").limit(1).count() == 0
-        state.unpersist()
-        if done:
-            return nxt
+        # Stored, so that each round starts from the previous round's rows.
+        nxt = run.keep(nxt, f"roots-{turn}")
+        if nxt.join(state, ["run_id", "root"], "left_anti").isEmpty():
+            break
         state = nxt
-    raise ValueError("export runs resume each other in a cycle")
+    # A root resumes no known run; otherwise the chain leads round in a circle.
+    known = links.select(F.col("run_id").alias("resumes_run_id"))
+    resumed = links.join(known, "resumes_run_id").select(F.col("run_id").alias("root"))
+    if not nxt.join(resumed, "root", "left_semi").isEmpty():
+        raise ValueError("export runs resume each other in a cycle")
+    return nxt
 
 
 def parse_pages(pages: DataFrame, resolve_downloads: bool = True) -> DataFrame:

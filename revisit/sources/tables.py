@@ -7,12 +7,11 @@ Reads are lazy, so column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 import os
-import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Setting naming the shared folder that jobs write their outputs under.
-OUTPUT_DIR_SETTING = "revisit.output.dir"
+from revisit.sources.storage import shared_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,40 +52,9 @@ def export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_pages")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any.
-
-    In local mode, where the one machine's disk is the only storage, a fresh
-    temporary folder is set when the session names none; on a cluster nothing
-    is guessed.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revisit-checkpoints-"))
-    return sc.getCheckpointDir()
-
-
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs under the shared output location.
+    """A new folder for the outputs of one run, below the shared output location.
 
-    ``revisit.output.dir`` wins; otherwise outputs go below the cluster's
-    ``spark.checkpoint.dir``.  Without either, a cluster session has no shared
-    location and the call fails rather than fall back to a machine-local
-    folder; a local-mode session uses its temporary checkpoint folder.
+    Earlier results stay where they are, so a DataFrame over them can still be read.
     """
-    base = spark.conf.get(OUTPUT_DIR_SETTING, None)
-    if not base:
-        # The configured folder itself is stable across sessions, unlike the
-        # per-application folder Spark creates inside it for checkpoints.
-        ckpt = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-        if not ckpt:
-            raise RuntimeError(
-                f"no shared output folder: set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir on the session"
-            )
-        base = os.path.join(ckpt, "revisit-output")
-    return os.path.join(base, *parts)
+    return "/".join([shared_dir(spark), *parts, uuid4().hex])
