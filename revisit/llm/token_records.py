@@ -79,7 +79,7 @@ def read_frame(data: bytes) -> bytes:
 class WordEncoder:
     """Encodes texts word by word, so that a word met again costs a look-up.
 
-    For tokenizers that drop white space and end every word with a token marked
+    For tokenizers that lower-case, drop white space and end every word with a token marked
     ``</w>``; no token then spans two words, and a text's ids are its words' ids
     in a row.  Control strings inside a text are ordinary text.
     """
@@ -117,11 +117,15 @@ class WordEncoder:
             self.known = {}
         split = [None if any(s in (text or "") for s in _SEPARATORS) else (text or "").split() for text in texts]
         new = {word for words in split if words for word in words} - self.known.keys()
+        # The tokenizer lower-cases, so an ASCII word costs the same ids in any case.
+        lower = {word: word.lower() for word in new if word.isascii() and not word.islower()}
+        new = (new - lower.keys() | set(lower.values())) - self.known.keys()
         # A word of letters with one mark after it is the word, then the mark.
         marked = {word for word in new if len(word) > 1 and word[-1] in ".,!?;:" and word[:-1].isalpha()}
         bare = {word[:-1] for word in marked} | {word[-1] for word in marked}
-        self._learn(sorted((new - marked | bare) - self.known.keys()))
+        self._learn(list((new - marked | bare) - self.known.keys()))
         self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+        self.known.update((word, self.known[low]) for word, low in lower.items())
         return [
             self._encode([text])[0].tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
             for text, words in zip(texts, split)
