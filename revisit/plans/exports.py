@@ -28,7 +28,7 @@ def first_rows_of_download(spark: SparkSession, data_dir: str, limit: int | None
 
     A limit of 0 or None keeps every row.
     """
-    rows = land_export_pages(spark, data_dir)
+    rows = land_pages(_parsed(spark, data_dir))
     if limit:
         rows = rows.where(F.col("row_order") <= limit)
     return rows.select(
@@ -38,7 +38,7 @@ def first_rows_of_download(spark: SparkSession, data_dir: str, limit: int | None
 
 def export_page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct header layouts of successful pages, with their field names and consistency."""
-    return page_headers(export_pages(spark, data_dir), _parsed(spark, data_dir))
+    return page_headers(export_pages(spark, data_dir))
 
 
 CSV_COLUMNS = ("source_page", "source_line", "camis", "dba", "inspection_date", "violation_description", "RAW_grade", "zipcode")

@@ -47,12 +47,16 @@ def job_paths(spark: SparkSession, data_dir: str) -> JobPaths:
 
 
 def clean_job(spark: SparkSession, raw: DataFrame, boundaries: DataFrame, target: str) -> DataFrame:
-    """Clean every landed row, assign its ZIP and write the cleaned table."""
+    """Clean every landed row, assign its ZIP and write the cleaned table.
+
+    The numbers of rows read and written go to a one-row table beside it, ``<target>_counts``.
+    """
     seen, kept = Observation("rows_read"), Observation("rows_written")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_records(observed, load_boundaries(boundaries)).observe(kept, F.count(F.lit(1)).alias("rows"))
     out = write_parquet(cleaned, target)
-    log.info("clean: %s rows read, %s rows written to %s", seen.get["rows"], kept.get["rows"], target)
+    counts = [(seen.get["rows"], kept.get["rows"])]
+    write_parquet(spark.createDataFrame(counts, "rows_read bigint, rows_written bigint"), target + "_counts")
     return out
 
 
@@ -135,9 +139,9 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summary_job(scored, paths.area_summary)
     report.append(("area_summary", "ok", summary.count()))
     try:
-        terms = model_job(scored, paths.model_terms, paths.model_fit)
-        report.append(("model_terms", "ok", terms.count()))
-        report.append(("model_fit", "ok", spark.read.parquet(paths.model_fit).count()))
+        terms = model_job(scored, paths.model_terms, paths.model_fit).count()
+        fits = spark.read.parquet(paths.model_fit).count()
+        report += [("model_terms", "ok", terms), ("model_fit", "ok", fits)]
     except Exception:
         log.exception("model step failed")
         report += [("model_terms", "failed", 0), ("model_fit", "failed", 0)]

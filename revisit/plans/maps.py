@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from revisit.operators import layers
 from revisit.operators.summary import latest_per_area
 from revisit.plans import common, visits
+from revisit.plans.quality import dataset_slug
+from revisit.sources import output_dir
+from revisit.sources.sinks import write_text
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +34,10 @@ def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map layer as one GeoJSON Feature text per boundary feature."""
-    return layers.geojson_features(map_layer(spark, data_dir))
+    """The map layer as one GeoJSON Feature text per boundary feature, also written as a text file of features."""
+    features = common.materialize(layers.geojson_features(map_layer(spark, data_dir)))
+    write_text(features, "feature", output_dir(spark, "map_layer_geojson", dataset_slug(data_dir)))
+    return features
 
 
 # DuckDB SQL stating the same results, used as test oracles (see ``common``).

@@ -58,13 +58,14 @@ def load_csv_pages(spark: SparkSession, paths: str | list, null_tokens: Iterable
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
-    # One row per file, so this ordering window sees only the page list.
-    order = F.row_number().over(Window.orderBy("path")) - 1
-    pages = files.select(
-        order.cast("long").alias("page_id"),
+    # Only the list of files is put in order; a binary scan lists them without reading them.
+    listed = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"))
+    numbered = listed.select("path", (F.row_number().over(Window.orderBy("path")) - 1).cast("long").alias("place"))
+    pages = files.join(numbered, "path").select(
+        F.col("place").alias("page_id"),
         F.lit(0).cast("long").alias("run_id"),
         F.lit(None).cast("long").alias("resumes_run_id"),
-        order.cast("long").alias("request_offset"),
+        F.col("place").alias("request_offset"),
         F.lit(200).alias("http_status"),
         "body",
     )

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import csv
 import io
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,7 +159,7 @@ def land_pages(parsed: DataFrame, fields=EXPORT_FIELDS, tokens=NULL_TOKENS) -> D
         extra = sorted(set(bad["header"]) - set(bad["first_header"]))
         raise ValueError(f"export page {bad['page_id']} has column(s) {extra} that the first page of its download lacks")
     headers = parsed.where(F.col("line_in_page") == 0).select("page_id", F.col("header").alias("_header"))
-    records = parsed.where(F.col("line_in_page") > 0).drop("header").join(headers, "page_id")
+    records = parsed.where(F.col("line_in_page") > 0).drop("header")
     counts = records.groupBy("download_id", "page_id", "request_offset").agg(F.max("line_in_page").alias("_lines"))
     before = Window.partitionBy("download_id").orderBy("request_offset", "page_id").rowsBetween(
         Window.unboundedPreceding, -1
@@ -166,7 +167,8 @@ def land_pages(parsed: DataFrame, fields=EXPORT_FIELDS, tokens=NULL_TOKENS) -> D
     offsets = counts.withColumn("_start", F.coalesce(F.sum("_lines").over(before), F.lit(0))).select(
         "page_id", "_start"
     )
-    numbered = records.join(offsets, "page_id").withColumn(
+    # Records meet one small row per page: its header and where its rows start.
+    numbered = records.join(headers.join(offsets, "page_id"), "page_id").withColumn(
         "row_order", (F.col("_start") + F.col("line_in_page")).cast("long")
     )
 
@@ -179,17 +181,20 @@ def land_pages(parsed: DataFrame, fields=EXPORT_FIELDS, tokens=NULL_TOKENS) -> D
     )
 
 
-def page_headers(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+def page_headers(pages: DataFrame) -> DataFrame:
     """Distinct header lines of successful non-empty pages, with their pages and names.
 
     ``same_set`` is true when every page using the header has the same set of
-    names as the first page of its download.
+    names as the first page of its download.  Only the first line of a page is parsed.
     """
-    checked = check_headers(parsed).withColumn(
+    first_line = F.substring_index("body", "\n", 1)
+    # The line end stays, so that a page starting with an empty line is not taken for an empty page.
+    cut = pages.withColumn("body", F.when(F.col("body") != "", F.concat(first_line, F.lit("\n"))))
+    checked = check_headers(parse_pages(cut)).withColumn(
         "_same", F.array_sort(F.array_distinct("header")) == F.array_sort(F.array_distinct("first_header"))
     )
     first_lines = pages.where((F.col("http_status") == 200) & (F.col("body") != "")).select(
-        "page_id", F.split("body", "\n", 2)[0].alias("line")
+        "page_id", first_line.alias("line")
     )
     joined = first_lines.join(checked.select("page_id", "header", "_same"), "page_id")
     return joined.groupBy(F.col("line").alias("header")).agg(

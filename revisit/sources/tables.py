@@ -23,25 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    Large inputs arrive in many files and row groups, so this is a no-op for
-    them.  A small input stored as one row group would otherwise run every
-    per-row step before the first shuffle in a single task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash partitioning on the landing position needs no sort, unlike
-        # round-robin, and sends each row to the same task on a retry.
-        keys = [c for c in ("source_page", "source_line") if c in df.columns]
-        return df.repartition(slots, *keys) if keys else df.repartition(slots)
-    return df
-
-
 def inspection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed violation rows, one per cited violation."""
-    return spread(read_table(spark, data_dir, "inspection_rows"))
+    return read_table(spark, data_dir, "inspection_rows")
 
 
 def zip_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

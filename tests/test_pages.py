@@ -77,7 +77,7 @@ def test_new_column_in_later_page_fails(spark):
 
 def test_page_headers(spark):
     pages = spark.createDataFrame(PAGES, PAGE_SCHEMA)
-    got = {r["header"]: r for r in page_headers(pages, parse_pages(pages)).collect()}
+    got = {r["header"]: r for r in page_headers(pages).collect()}
     assert got[H1]["pages"] == 4 and got[H1]["same_set"] is True
     assert got[H2]["columns"] == ["grade", "score", "camis", "violation_description", "inspection_date"]
     assert got[H2]["same_set"] is True
