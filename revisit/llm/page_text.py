@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revisit.llm.url_rules import url_host
+from revisit.llm.vectors import each_of
+from revisit.sources.storage import RunFolder
 from revisit.sources.tables import read_table
 
 # Share of a host's text that the main slot holds at least.
 MAIN_SHARE = 0.5
+# Parts that the pages of a host are joined in.
+PARTS = 64
 _CONTAINERS = frozenset(
     "html head body div section article main nav header footer aside form dialog template svg select button".split()
 )
@@ -116,7 +120,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "page", "seen", "chars"])
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
+def main_slots(pages: DataFrame, run: RunFolder) -> DataFrame:
     """``host, slot``: the container path that holds the main text of a host's pages (``host, html``)."""
     seen = pages.withColumn("page", F.xxhash64("html")).mapInArrow(
         _occurrences, "host string, path string, page long, seen long, chars long"
@@ -126,6 +130,8 @@ def main_slots(pages: DataFrame) -> DataFrame:
         F.max("seen").alias("most"),
         F.sum("chars").alias("chars"),
     )
+    # Read twice below, so the pages are parsed once.
+    tokens = run.keep(tokens, "tokens")
     # A class with a token that repeats on a page has no single place in the template.
     repeats = F.max("most").over(Window.partitionBy("host", "vector"))
     valid = tokens.withColumn("repeats", repeats).where("repeats = 1")
@@ -156,8 +162,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     an empty text.  Pages without a host are treated as pages of one host.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    slots = main_slots(hosted.select("host", "html"))
-    placed = hosted.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+    slots = main_slots(hosted.select("host", "html"), RunFolder(pages.sparkSession, "page-text"))
+    # A host may hold a large share of all pages, so its pages meet its slot in several tasks.
+    parts = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
+    placed = parts.join(slots.withColumn("part", each_of(PARTS)), ["host", "part"], "left").select("page_id", "url", "html", "slot")
     schema = StructType([placed.schema["page_id"], placed.schema["url"], StructField("text", StringType())])
     return placed.mapInArrow(_extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 
