@@ -4,8 +4,8 @@
    signature, cut into bands.  Texts with equal sets share one class.
 2. Classes that agree on a whole band are linked to the lowest of them, and the
    connected parts of that graph are the candidate clusters: two texts similar
-   enough to count share a band, and so a cluster, but for a chance of
-   ``(1 - 0.85 ** ROWS) ** BANDS``, under one in a million.
+   enough to count share a band, and so a cluster, but for a chance of at most
+   ``MISSED``.  The less similar texts may be, the more bands that takes.
 3. Inside a cluster, the exact similarity of every pair decides.  Clusters are
    dealt into blocks of about ``BLOCK`` texts, and one task compares two blocks
    by a product of their shingle matrices.  It reports only links that join
@@ -18,7 +18,8 @@ exact copies cost nothing, since a class counts once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,26 +33,38 @@ from revisit.llm.shingles import shingle_set, signature
 from revisit.sources.storage import RunFolder
 from revisit.sources.tables import read_table
 
-BANDS, ROWS = 25, 5
+# Signature coordinates of a band, and the chance that two similar texts share no band.
+ROWS, MISSED = 5, 5e-7
 # Texts of one side of a comparison task.
 BLOCK = 256
 # Shingle columns of the matrices multiplied at a time.
 _COLUMNS = 8192
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, contents, bands = [], [], []
-        for text in batch["text"].to_pylist():
-            shingles = shingle_set(text)
-            sizes.append(len(shingles))
-            contents.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            # The band's number seeds its hash, so equal rows of different bands stay apart.
-            lowest = signature(shingles, BANDS * ROWS).reshape(BANDS, ROWS) if len(shingles) else []
-            hashes = [xxh3_64_intdigest(row.tobytes(), seed=i) for i, row in enumerate(lowest)]
-            bands.append(np.array(hashes, dtype=np.uint64).view(np.int64))
-        columns = [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch["doc"], *columns], names=["doc", "n_shingles", "content", "bands"])
+def band_count(percent: int) -> int:
+    """Bands with which texts that are ``percent`` percent similar share one, but for a chance of ``MISSED``."""
+    # Equal sets share every band, so 100 percent needs no formula of its own.
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+
+
+def _features(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function giving each text's shingle count, the hash of its shingle set and its band hashes."""
+
+    def run(batches):
+        for batch in batches:
+            sizes, contents, bands = [], [], []
+            for text in batch["text"].to_pylist():
+                shingles = shingle_set(text)
+                sizes.append(len(shingles))
+                contents.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                # The band's number seeds its hash, so equal rows of different bands stay apart.
+                lowest = signature(shingles, n_bands * ROWS).reshape(n_bands, ROWS) if len(shingles) else []
+                hashes = [xxh3_64_intdigest(row.tobytes(), seed=i) for i, row in enumerate(lowest)]
+                bands.append(np.array(hashes, dtype=np.uint64).view(np.int64))
+            columns = [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc"], *columns], names=["doc", "n_shingles", "content", "bands"])
+
+    return run
 
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +137,7 @@ def near_duplicates(
     run = run or RunFolder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     features = run.keep(
-        texts.mapInArrow(_features, "doc long, n_shingles long, content binary, bands array<long>"), "features"
+        texts.mapInArrow(_features(band_count(percent)), "doc long, n_shingles long, content binary, bands array<long>"), "features"
     )
     named = features.where("content IS NOT NULL AND doc IS NOT NULL")
     classes = run.keep(
@@ -173,13 +186,14 @@ def near_duplicates(
     )
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, and one row of each ``doc_id``.
 
+    Documents count as near-duplicates from ``percent`` percent of shared shingles on.
     Of rows that share an id, the one with the lowest text hash stays; rows without
     an id all stay.
     """
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_duplicates(docs, percent=percent).where("NOT kept").select("doc_id").distinct()
     left = docs.join(copies.hint("merge"), "doc_id", "left_anti")
     order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     first = left.withColumn("_place", F.row_number().over(order)).where("_place = 1 OR doc_id IS NULL")

@@ -71,5 +71,23 @@ def test_repeated_and_missing_ids(spark):
     ]
 
 
+def test_corpora_lose_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Each text has 100 shingles.  Ten other words at an end leave 90 shared of 110 (82 percent), twelve 88 of 112 (79 percent).
+    rows = []
+    for i in range(40):
+        base = [f"{w}x{i}" for w in words]
+        rows += [(3 * i, " ".join(base)), (3 * i + 1, " ".join(base[:94] + [f"y{i}n{k}" for k in range(10)]))]
+        rows += [(3 * i + 2, " ".join([f"z{i}n{k}" for k in range(12)] + base[12:]))]
+    kept = nd.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == sorted([*range(0, 120, 3), *range(2, 120, 3)])
+
+
+def test_bands_find_nearly_every_similar_pair():
+    for percent in (80, 85, 99):
+        assert (1 - (percent / 100) ** nd.ROWS) ** nd.band_count(percent) < 1e-6
+    assert nd.band_count(85) == 25 and nd.band_count(100) >= 1
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
