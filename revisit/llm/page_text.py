@@ -5,8 +5,8 @@ Tokens that occur equally often on every page of a host have the same occurrence
 vector and form an equivalence class.  A class is valid when its tokens occur at
 most once on a page, so that they nest into one template; the spaces between
 them are the slots that pages fill.  The innermost slot with most of the host's
-text is the main one.  Menus, adverts, comments and other parts that their
-element or class gives away never count as text.
+text is the main one.  Menus, adverts, comments and other parts that their element
+or class gives away never count as text, unless they enclose the page's own.
 
 Vectors are compared by sums of hashes, so no host's pages are gathered anywhere.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -40,12 +41,17 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-_ASIDE = frozenset("head nav header footer aside form dialog template svg select button".split())
+_ASIDE = frozenset("head nav header footer aside dialog template svg select button".split())
+# Elements that are never beside the text, whatever their names say.
+_PAGE = frozenset("html body main article".split())
+# A name like has-sidebar or no-comments tells what is around a container, not what it is.
 _ASIDE_WORD = re.compile(
-    r"(?:^|[\W_])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|"
-    r"notices?|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\W_])",
+    r"(?<![^\W_])(?<!\bhas[-_])(?<!\bno[-_])(?<!\bwith[-_])(?<!\bwithout[-_])(?P<word>ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|"
+    r"notices?|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![^\W_])",
     re.IGNORECASE,
 )
+# Names of parts that can be longer than the text they follow.
+_FOLLOWING = re.compile(r"(?<![^\W_])(?:comments?|replies|related)(?![^\W_])", re.IGNORECASE)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|textarea|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*(?:>|\Z)",
@@ -54,28 +60,100 @@ _MARKUP = re.compile(
 _CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def _container(tag: str, rest: str, inside: bool) -> tuple[str, bool]:
-    """A container's name in paths, and whether it is beside the text; an article's own header is text."""
+@dataclass(slots=True)
+class _Container:
+    """An open or closed container of a page."""
+
+    tag: str
+    path: str
+    parent: int
+    # The outermost article or main element around it, by number; 0 if there is none.
+    article: int
+    # Beside the text for certain, and beside it unless the page's text is inside.
+    beside: bool = False
+    doubtful: bool = False
+    # Named like comments or related pages.
+    following: bool = False
+    # Holds the page's heading, an article or the main element.
+    telling: bool = False
+    chars: int = 0
+
+
+def _container(tag: str, rest: str, number: int, parent: int, around: _Container) -> _Container:
+    """The container that a start tag opens; headers inside an article are text."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _CLASS.finditer(rest)}
     classes = ".".join(found.get("class", "").split())
-    beside = tag in _ASIDE and not (tag == "header" and inside)
-    return f"{tag}.{classes}" if classes else tag, beside or any(map(_ASIDE_WORD.search, found.values()))
+    article = around.article or (number if tag in ("article", "main") else 0)
+    words = {m["word"].lower() for value in found.values() for m in _ASIDE_WORD.finditer(value)} if tag not in _PAGE else set()
+    return _Container(
+        tag,
+        f"{around.path}>{tag}.{classes}" if classes else f"{around.path}>{tag}",
+        parent,
+        article,
+        beside=around.beside or (tag in _ASIDE and not (tag == "header" and article)),
+        doubtful=tag == "form" or bool(words - {"header"} if article else words),
+        following=any(map(_FOLLOWING.search, found.values())),
+    )
 
 
-def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
-    """Paths of all containers outside side parts, and the text blocks with their container's path."""
-    paths, blocks, words = [], [], []
-    # Open containers: tag, path, whether beside the text, whether in an article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def _shown(containers: list[_Container]) -> list[bool]:
+    """Whether each container's text counts.
+
+    A form or a container named like a side part is one, unless the page's main
+    element is inside.  On a page that then shows no text of an article, the one
+    with more text than is shown holds the page's text, if it has a heading or an
+    article, is a form, or nothing else has text.
+    """
+    for inner in containers:
+        if inner.tag == "main" and not inner.beside:
+            at = inner.parent
+            while at:
+                containers[at].doubtful = False
+                at = containers[at].parent
+    while True:
+        shown = [True]
+        for c in containers[1:]:
+            shown.append(shown[c.parent] and not c.beside and not c.doubtful)
+        if not any(c.doubtful for c in containers) or any(s and c.article and c.chars for s, c in zip(shown, containers)):
+            return shown
+        visible = sum(c.chars for s, c in zip(shown, containers) if s)
+        inside, telling = [c.chars for c in containers], [c.telling for c in containers]
+        for i in range(len(containers) - 1, 0, -1):
+            c = containers[i]
+            inside[c.parent] += inside[i]
+            telling[c.parent] |= telling[i] or (c.tag == "article" and not c.following)
+        wrappers = [
+            i
+            for i, c in enumerate(containers)
+            if c.doubtful and shown[c.parent] and inside[i] > visible
+            and (telling[i] or not c.following and (c.tag == "form" or not visible))
+        ]
+        if not wrappers:
+            return shown
+        containers[max(wrappers, key=inside.__getitem__)].doubtful = False
+
+
+def page_blocks(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str, str, int]]]:
+    """Containers outside side parts, and the text blocks in them.
+
+    Containers are given as (path, article) and blocks as (path, text, article), where
+    article numbers the outermost article or main element around them, or is 0.
+    """
+    blocks, words = [], []
+    containers = [_Container("", "", 0, 0)]
+    # Numbers of the open containers.
+    stack = [0]
 
     def close() -> None:
         if text := " ".join(unescape("".join(words)).split()):
-            blocks.append((stack[-1][1], text))
+            blocks.append((stack[-1], text))
+            containers[stack[-1]].chars += len(text)
         words.clear()
 
     at, html = 0, html or ""
     for markup in _MARKUP.finditer(html):
-        if not stack[-1][2]:
+        around = containers[stack[-1]]
+        if not around.beside:
             words.append(html[at : markup.start()])
         at = markup.end()
         tag = (markup["tag"] or "").lower()
@@ -84,22 +162,23 @@ def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
                 words.append(" ")
             continue
         close()
+        if tag == "h1":
+            around.telling = True
         if tag not in _CONTAINERS:
             continue
         if markup["end"]:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
+            open_at = next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].tag == tag), None)
             if open_at:
                 del stack[open_at:]
         elif not markup["rest"].endswith("/"):
-            _, path, beside, inside = stack[-1]
-            name, own = _container(tag, markup["rest"], inside)
-            stack.append((tag, f"{path}>{name}", beside or own, inside or tag in ("article", "main")))
-            if not stack[-1][2]:
-                paths.append(stack[-1][1])
-    if not stack[-1][2]:
+            containers.append(_container(tag, markup["rest"], len(containers), stack[-1], around))
+            stack.append(len(containers) - 1)
+    if not containers[stack[-1]].beside:
         words.append(html[at:])
     close()
-    return paths, blocks
+    shown = _shown(containers)
+    paths = [(c.path, c.article) for s, c in zip(shown[1:], containers[1:]) if s]
+    return paths, [(containers[i].path, text, containers[i].article) for i, text in blocks if shown[i]]
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +188,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html, page in zip(*(batch[c].to_pylist() for c in ("host", "html", "page"))):
             paths, blocks = page_blocks(html)
             inside: Counter = Counter()
-            for path, text in blocks:
+            for path, text, _ in blocks:
                 while path:
                     inside[path] += len(text)
                     path = path.rpartition(">")[0]
-            rows += [(host, path, page, seen, inside[path]) for path, seen in Counter(paths).items()]
+            rows += [(host, path, page, seen, inside[path]) for path, seen in Counter(path for path, _ in paths).items()]
         if rows:
             kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
@@ -147,8 +226,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist()):
             paths, blocks = page_blocks(html)
             # A page without its host's main slot is laid out differently: all its text counts.
-            within = slot if slot in paths else ""
-            texts.append("\n\n".join(text for path, text in blocks if f"{path}>".startswith(f"{within}>") or not within))
+            within = slot if slot in dict(paths) else ""
+            texts.append("\n\n".join(text for path, text, _ in blocks if f"{path}>".startswith(f"{within}>") or not within))
         kept = [i for i, name in enumerate(batch.schema.names) if name not in ("html", "slot")]
         names = [batch.schema.names[i] for i in kept]
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())], names=[*names, "text"])

@@ -42,5 +42,25 @@ def test_main_slot_without_telling_names(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i} has its own long text here." for i in range(9)}
 
 
+def texts_of(spark, layout, count=6):
+    """Main texts of one host's pages, where N in the layout stands for the page's number."""
+    rows = [(i, "http://f.net/", layout.replace("N", str(i))) for i in range(count)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == count
+    return {r.text.replace(str(r.page_id), "N") for r in found}
+
+
+def test_wrappers_named_like_side_parts_keep_their_text(spark):
+    article, side = "<h1>Title N</h1><p>Text N goes on.</p>", '<div class="sidebar">Links</div><div id="comments"><p>Me too, me too, N</p></div>'
+    for layout in (
+        f'<html class="menu"><body class="single has-sidebar"><article class="post no-comments">{article}</article>{side}</body></html>',
+        f'<body><form id="all"><div class="header">Site</div><article>{article}</article>{side}</form></body>',
+        f'<body><form><div class="page">{article}</div>{side}</form><div class="footer">Us</div></body>',
+        f'<body><div class="sidebar-right"><main class="share">{article}</main>{side}</div></body>',
+        f'<body><div class="post">{article}</div><div id="comments"><article class="comment">{"I agree. " * 50}</article></div></body>',
+    ):
+        assert texts_of(spark, layout) == {"Title N\n\nText N goes on."}, layout
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
