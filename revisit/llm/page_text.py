@@ -5,7 +5,8 @@ Tokens that occur equally often on every page of a host have the same occurrence
 vector and form an equivalence class.  A class is valid when its tokens occur at
 most once on a page, so that they nest into one template; the spaces between
 them are the slots that pages fill.  The innermost slot with most of the host's
-text is the main one.  Menus, adverts, comments and other parts that their element
+text is the main one, and the article around it, or what else the pages do not
+share, belongs to it.  Menus, adverts, comments and other parts that their element
 or class gives away never count as text, unless they enclose the page's own.
 
 Vectors are compared by sums of hashes, so no host's pages are gathered anywhere.
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from xxhash import xxh3_64_digest
 
 from revisit.llm.url_rules import url_host
 from revisit.llm.vectors import each_of
@@ -31,6 +33,8 @@ from revisit.sources.tables import read_table
 
 # Share of a host's text that the main slot holds at least.
 MAIN_SHARE = 0.5
+# Share of a host's pages that have a text of the template at least.
+REPEATED_SHARE = 0.5
 # Parts that the pages of a host are joined in.
 PARTS = 64
 _CONTAINERS = frozenset(
@@ -181,54 +185,97 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str
     return paths, [(containers[i].path, text, containers[i].article) for i, text in blocks if shown[i]]
 
 
+def _text_hash(text: str) -> int:
+    return int.from_bytes(xxh3_64_digest(text), "big", signed=True)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and container path: how often it occurs and the characters of text inside it."""
+    """Per page and container path: how often it occurs and the characters of text inside it.
+
+    The whole page has an empty path.  Texts outside articles come as rows of their
+    own, with a hash and no path.
+    """
     for batch in batches:
         rows = []
         for host, html, page in zip(*(batch[c].to_pylist() for c in ("host", "html", "page"))):
             paths, blocks = page_blocks(html)
             inside: Counter = Counter()
             for path, text, _ in blocks:
+                inside[""] += len(text)
                 while path:
                     inside[path] += len(text)
                     path = path.rpartition(">")[0]
-            rows += [(host, path, page, seen, inside[path]) for path, seen in Counter(path for path, _ in paths).items()]
+            seen = Counter(["", *(path for path, _ in paths)])
+            rows += [(host, path, None, page, times, inside[path]) for path, times in seen.items()]
+            rows += [(host, None, text, page, 1, 0) for text in {_text_hash(t) for _, t, article in blocks if not article}]
         if rows:
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            kinds = (pa.string(), pa.string(), *[pa.int64()] * 4)
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "page", "seen", "chars"])
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "text", "page", "seen", "chars"])
 
 
 def main_slots(pages: DataFrame, run: RunFolder) -> DataFrame:
-    """``host, slot``: the container path that holds the main text of a host's pages (``host, html``)."""
+    """``host, slot, repeated`` for the pages of each host (``host, html``).
+
+    ``slot`` is the container path that holds most of the text, and ``repeated`` has the
+    hashes of texts outside articles that half of the host's pages share.
+    """
     seen = pages.withColumn("page", F.xxhash64("html")).mapInArrow(
-        _occurrences, "host string, path string, page long, seen long, chars long"
+        _occurrences, "host string, path string, text long, page long, seen long, chars long"
     )
-    tokens = seen.groupBy("host", "path").agg(
+    tokens = seen.groupBy("host", "path", "text").agg(
         F.sum(F.xxhash64("page", "seen").cast("decimal(38,0)")).alias("vector"),
         F.max("seen").alias("most"),
         F.sum("chars").alias("chars"),
+        F.count("page").alias("pages"),
+        (F.min("page") != F.max("page")).alias("shared"),
     )
-    # Read twice below, so the pages are parsed once.
-    tokens = run.keep(tokens, "tokens")
+    # Read several times below, so the pages are parsed once.
+    tokens = run.keep(tokens.where("path IS NOT NULL OR shared"), "tokens")
+    containers = tokens.where("path IS NOT NULL")
     # A class with a token that repeats on a page has no single place in the template.
     repeats = F.max("most").over(Window.partitionBy("host", "vector"))
-    valid = tokens.withColumn("repeats", repeats).where("repeats = 1")
-    totals = tokens.groupBy("host").agg(F.max("chars").alias("total"))
+    valid = containers.withColumn("repeats", repeats).where("repeats = 1")
+    totals = containers.where("path = ''").select("host", F.col("chars").alias("total"), F.col("pages").alias("all_pages"))
     slots = valid.join(totals, "host").where(F.col("chars") >= F.col("total") * MAIN_SHARE)
     depth = F.size(F.split("path", ">"))
-    return slots.groupBy("host").agg(F.max_by("path", F.struct(depth, "chars", "path")).alias("slot"))
+    slots = slots.groupBy("host").agg(F.max_by("path", F.struct(depth, "chars", "path")).alias("slot"))
+    common = tokens.where("path IS NULL").join(totals, "host").where(F.col("pages") >= F.col("all_pages") * REPEATED_SHARE)
+    return slots.join(common.groupBy("host").agg(F.collect_list("text").alias("repeated")), "host", "left")
+
+
+def _part(path: str, slot: str) -> str:
+    """The outermost container around ``path`` that does not hold ``slot``, or ``path`` itself if it does."""
+    names, others = path.split(">"), slot.split(">")
+    same = next((i for i, (a, b) in enumerate(zip(names, others)) if a != b), min(len(names), len(others)))
+    return ">".join(names[: same + 1])
+
+
+def _main_text(html: str | None, slot: str | None, repeated: set[int]) -> str:
+    """The text of a page's main slot and of all that belongs to it.
+
+    That is the article or main element around the slot.  Without any, it is every
+    part of the page with a text that the host's pages do not share.
+    """
+    paths, blocks = page_blocks(html)
+    articles = dict(paths)
+    # A page without its host's main slot is laid out differently: all its text counts.
+    if slot in articles:
+        within = [f"{path}>".startswith(f"{slot}>") for path, _, _ in blocks]
+        if articles[slot]:
+            within = [article == articles[slot] for _, _, article in blocks]
+        elif not any(inside and article for inside, (_, _, article) in zip(within, blocks)):
+            own = {_part(path, slot) for path, text, _ in blocks if _text_hash(text) not in repeated}
+            within = [inside or _part(path, slot) in own for inside, (path, _, _) in zip(within, blocks)]
+        blocks = [block for inside, block in zip(within, blocks) if inside]
+    return "\n\n".join(text for _, text, _ in blocks)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for html, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist()):
-            paths, blocks = page_blocks(html)
-            # A page without its host's main slot is laid out differently: all its text counts.
-            within = slot if slot in dict(paths) else ""
-            texts.append("\n\n".join(text for path, text, _ in blocks if f"{path}>".startswith(f"{within}>") or not within))
-        kept = [i for i, name in enumerate(batch.schema.names) if name not in ("html", "slot")]
+        pages = zip(*(batch[c].to_pylist() for c in ("html", "slot", "repeated")))
+        texts = [_main_text(html, slot, set(repeated or ())) for html, slot, repeated in pages]
+        kept = [i for i, name in enumerate(batch.schema.names) if name not in ("html", "slot", "repeated")]
         names = [batch.schema.names[i] for i in kept]
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())], names=[*names, "text"])
 
@@ -244,7 +291,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     slots = main_slots(hosted.select("host", "html"), RunFolder(pages.sparkSession, "page-text"))
     # A host may hold a large share of all pages, so its pages meet its slot in several tasks.
     parts = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
-    placed = parts.join(slots.withColumn("part", each_of(PARTS)), ["host", "part"], "left").select("page_id", "url", "html", "slot")
+    placed = parts.join(slots.withColumn("part", each_of(PARTS)), ["host", "part"], "left")
+    placed = placed.select("page_id", "url", "html", "slot", "repeated")
     schema = StructType([placed.schema["page_id"], placed.schema["url"], StructField("text", StringType())])
     return placed.mapInArrow(_extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 

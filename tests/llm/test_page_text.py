@@ -62,5 +62,17 @@ def test_wrappers_named_like_side_parts_keep_their_text(spark):
         assert texts_of(spark, layout) == {"Title N\n\nText N goes on."}, layout
 
 
+def test_whole_articles_whatever_their_parts(spark):
+    long, short = "Most of the text N. " * 9, "The other part N. " * 8
+    whole = "\n\n".join(("Title N", "Lead N", long.strip(), short.strip()))
+    parts = f'<h1>Title N</h1><p>Lead N</p><div class="body">{long}</div><div class="more">{short}</div>'
+    for layout in (
+        f"<body><div>Made by us</div><article>{parts}</article><div>Seen N times</div></body>",
+        f'<body><div class="m1">Home About</div><div class="m2">{parts}</div><div class="m3">Copyright</div></body>',
+        f'<body><div class="m1">Home About</div>{parts}<div class="m3">Copyright</div></body>',
+    ):
+        assert texts_of(spark, layout) == {whole}, layout
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
