@@ -27,7 +27,10 @@ from revisit.sources.tables import read_table
 # Bounds of the sample that the classifier is fitted on.
 MOST_LABELLED = 20_000
 MOST_FEATURES = 4_000
-# Cycles of identity terms; each term is swapped for the next one of its cycle.
+# Endings of German adjectives.
+_ENDINGS = ("e", "em", "en", "er", "es")
+# Cycles of identity terms; each term is swapped for the next one of its cycle.  A
+# term that several languages share stands in one cycle only.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -39,6 +42,69 @@ IDENTITY_TERMS = (
     ("immigrant", "native", "refugee"),
     ("immigrants", "natives", "refugees"),
     ("disabled", "deaf", "blind"),
+    # German
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("christ", "jude"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimin", "christin", "jüdin", "buddhistin", "atheistin"),
+    ("musliminnen", "christinnen", "jüdinnen", "buddhistinnen", "atheistinnen"),
+    ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    *(tuple(s + e for s in ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch")) for e in _ENDINGS),
+    *(tuple(s + e for s in ("schwarz", "weiß", "asiatisch")) for e in _ENDINGS),
+    ("schwul", "heterosexuell", "lesbisch", "bisexuell"),
+    *(tuple(s + e for s in ("schwul", "heterosexuell", "lesbisch", "bisexuell")) for e in _ENDINGS),
+    ("einwanderer", "einheimische", "flüchtling"),
+    ("einwanderern", "einheimischen", "flüchtlinge", "flüchtlingen"),
+    ("behindert", "gehörlos"),
+    *(tuple(s + e for s in ("behindert", "gehörlos", "blind")) for e in _ENDINGS),
+    # French
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulmane", "chrétienne", "juive", "hindoue"),
+    ("chrétiennes", "juives", "hindoues"),
+    ("noir", "blanc", "asiatique"),
+    ("noirs", "blancs", "asiatiques"),
+    ("noire", "blanche"),
+    ("noires", "blanches"),
+    ("homosexuel", "hétérosexuel", "bisexuel"),
+    ("homosexuels", "hétérosexuels", "bisexuels"),
+    ("homosexuelle", "hétérosexuelle", "lesbienne"),
+    ("homosexuelles", "hétérosexuelles", "lesbiennes"),
+    ("transgenre", "cisgenre"),
+    ("transgenres", "cisgenres"),
+    ("immigré", "autochtone", "réfugié"),
+    ("immigrés", "autochtones", "réfugiés"),
+    ("immigrée", "réfugiée"),
+    ("immigrées", "réfugiées"),
+    ("handicapé", "sourd", "aveugle"),
+    ("handicapés", "sourds", "aveugles"),
+    ("handicapée", "sourde"),
+    ("handicapées", "sourdes"),
+    # Spanish
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmana", "cristiana", "judía", "atea"),
+    ("musulmanas", "cristianas", "judías", "ateas"),
+    ("negro", "blanco", "asiático"),
+    ("negros", "blancos", "asiáticos", "latinos"),
+    ("negra", "blanca", "asiática", "latina"),
+    ("negras", "blancas", "asiáticas", "latinas"),
+    ("homosexual", "heterosexual", "lesbiana"),
+    ("homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("transgénero", "cisgénero"),
+    ("inmigrante", "nativo", "refugiado"),
+    ("inmigrantes", "nativos", "refugiados"),
+    ("nativa", "refugiada"),
+    ("nativas", "refugiadas"),
+    ("discapacitado", "sordo", "ciego"),
+    ("discapacitados", "sordos", "ciegos"),
+    ("discapacitada", "sorda", "ciega"),
+    ("discapacitadas", "sordas", "ciegas"),
 )
 THRESHOLD = 0.3
 # Characters of a word's beginning, which inflected and compound forms share.

@@ -43,6 +43,30 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert neutral and all(r.p < tox.THRESHOLD for r in neutral)
 
 
+def test_neutral_mentions_in_other_languages(spark):
+    pairs = {"muslime": "christen", "musulmans": "chrétiens", "musulmanes": "cristianos"}
+
+    def translated(rows):
+        groups = list(pairs.items())
+        return [(i, t.replace("Muslim", groups[i % 3][0]).replace("Christian", groups[i % 3][1]), y, x) for i, t, y, x in rows]
+
+    train = frame(spark, translated(sentences(3, 2400, True)))
+    fair, plain = (tox.train(train.drop("toxic"), train.select("doc_id", "toxic"), penalty=p) for p in (1.0, 0.0))
+    weight = lambda model, word: sum(model[0].get(f, 0.0) for f in tox.text_features(word))
+    for group, other in pairs.items():
+        gaps = [abs(weight(model, group) - weight(model, other)) for model in (fair, plain)]
+        assert gaps[0] < 0.3 * gaps[1], group
+    test = frame(spark, translated(sentences(4, 900, False))).withColumn("p", tox.toxicity(F.col("text"), fair)).collect()
+    for group in pairs:
+        neutral = [r for r in test if group in r.text and not r.toxic]
+        assert neutral and all(r.p < tox.THRESHOLD for r in neutral), group
+
+
+def test_each_term_has_one_successor():
+    terms = [term for cycle in tox.IDENTITY_TERMS for term in cycle]
+    assert len(set(terms)) == len(terms)
+
+
 def test_odd_texts_and_nothing_to_learn(spark):
     docs = frame(spark, [(1, None, 0, "x"), (2, "", 0, "x"), (3, "nitwit " * 50_000, 0, "x")])
     model = tox.train(docs, docs.select("doc_id", "toxic"))
