@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
 A sequence holds no two documents of the same source and no two copies of the
-same text, so that what a model reads together differs.  Documents longer than a
+same text, near ones included where they are still among the documents, so that what a model reads together differs.  Documents longer than a
 sequence are cut into pieces.  Pieces are dealt at random into shards of bounded
 size, and each shard is packed on its own: pieces go largest first into the open
 sequence with the least room that still fits, and when that one conflicts, into
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from revisit.llm.mixing import word_count
+from revisit.llm.near_duplicates import near_duplicates
 from revisit.sources.storage import RunFolder
 from revisit.sources.tables import read_table
 
@@ -144,7 +145,14 @@ def packed_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, piece, size, sequence`` for all documents, packed into sequences of 2,048 words."""
-    run = RunFolder(spark, "packing")
-    docs = run.keep(sized(read_table(spark, data_dir, "documents")), "sizes")
-    return pack_documents(docs).drop("row")
+    """``doc_id, piece, size, sequence`` for all documents, packed into sequences of 2,048 words.
+
+    Near-duplicates, from 80 percent of shared shingles on, never share a sequence.
+    """
+    run, docs = RunFolder(spark, "packing"), read_table(spark, data_dir, "documents")
+    sizes = run.keep(sized(docs), "sizes")
+    # All rows of an id are in one group; rows without an id keep the cluster of their text.
+    groups = near_duplicates(docs, percent=80).where("doc_id IS NOT NULL AND n_shingles > 0")
+    groups = groups.groupBy("doc_id").agg(F.xxhash64(F.min("component_id")).alias("group"))
+    grouped = sizes.join(groups.hint("merge"), "doc_id", "left").withColumn("cluster", F.coalesce("group", "cluster")).drop("group")
+    return pack_documents(run.keep(grouped, "clusters")).drop("row")

@@ -55,5 +55,18 @@ def test_cut_texts_join_again():
             assert len(parts) == max(1, -(-len((text or "").split()) // capacity))
 
 
+def test_near_copies_are_kept_apart(spark, tmp_path):
+    rows = []
+    for i in range(30):
+        words = [f"w{i}n{k}" for k in range(60)]
+        rows += [(2 * i, " ".join(words), "a"), (2 * i + 1, " ".join([*words[:-1], "changed"]), "b")]
+    rows += [(100, None, "a"), (None, "no id", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = packing.packed_document_pieces(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    place = {r.doc_id: r.sequence for r in found}
+    assert all(place[2 * i] != place[2 * i + 1] for i in range(30))
+
+
 def test_empty_table(spark):
     assert packed_texts(spark.createDataFrame([], SCHEMA)).count() == 0
