@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -187,17 +187,19 @@ def near_duplicates(
 
 
 def without_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, and one row of each ``doc_id``.
+    """``docs`` with one row of each group of near-duplicates, the one with the lowest ``doc_id``.
 
-    Documents count as near-duplicates from ``percent`` percent of shared shingles on.
-    Of rows that share an id, the one with the lowest text hash stays; rows without
-    an id all stay.
+    Texts count as near-duplicates from ``percent`` percent of shared shingles on.
+    Rows are told apart by a number, so different texts stay even if they share an
+    id or have none.
     """
-    copies = near_duplicates(docs, percent=percent).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(copies.hint("merge"), "doc_id", "left_anti")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    first = left.withColumn("_place", F.row_number().over(order)).where("_place = 1 OR doc_id IS NULL")
-    return first.select(*[F.col(f"`{c}`") for c in docs.columns])
+    run = RunFolder(docs.sparkSession, "without-copies")
+    # Stored, so that a row keeps its number.
+    rows = run.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    groups = near_duplicates(rows, "_row", percent=percent).select(F.col("doc_id").alias("_row"), "component_id")
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("lowest")
+    kept = rows.select("_row", "doc_id").join(groups.hint("merge"), "_row").groupBy("component_id").agg(lowest).select("lowest._row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

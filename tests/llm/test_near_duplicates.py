@@ -83,6 +83,13 @@ def test_corpora_lose_copies_from_80_percent_on(spark):
     assert sorted(r.doc_id for r in kept) == sorted([*range(0, 120, 3), *range(2, 120, 3)])
 
 
+def test_different_texts_of_one_id_stay(spark):
+    same, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(5, same), (5, other), (7, other), (3, same), (9, third), (9, third), (None, third), (None, "v w"), (None, None)]
+    kept = nd.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "v w"), (3, same), (5, other), (9, third)]
+
+
 def test_bands_find_nearly_every_similar_pair():
     for percent in (80, 85, 99):
         assert (1 - (percent / 100) ** nd.ROWS) ** nd.band_count(percent) < 1e-6
