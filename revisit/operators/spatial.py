@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from revisit.sources.storage import RunFolder
 
-# Default grid cell size in degrees (about 250 m); a ZIP area spans about ten
-# cells a side, so most points fall in a cell that no boundary crosses.
-DEFAULT_CELL = 0.0025
+# Default grid cell size in degrees (about 500 m): small enough that many points
+# fall in a cell that no boundary crosses, large enough that the cells of a city
+# are listed in well under a second.
+DEFAULT_CELL = 0.005
 # Cells are widened by this many degrees when edges are assigned to them, so
 # rounding in floor(x / size) can never put a point outside its cell's edges.
 CELL_MARGIN = 1e-9
@@ -155,44 +156,43 @@ def cell_candidates(boundaries: DataFrame, cell_size: float = DEFAULT_CELL) -> D
     For each (cell, feature) only the edges that reach the cell's horizontal
     band are kept: no other edge can cross the horizontal ray from a point in
     the cell or pass through the point.  When none of those edges reaches the
-    cell itself, the whole cell lies on one side of the boundary, and the answer
-    for its centre (``inside``) holds for every point in it.  Candidates are
-    ordered by (zipcode, feature_id).
+    cell itself, the whole cell lies on one side of the boundary: the answer for
+    its centre (``inside``) holds for every point in it, no edges are stored, and a
+    cell outside is left out.  Candidates are ordered by (zipcode, feature_id).
     """
     size = F.lit(cell_size)
     margin = F.lit(CELL_MARGIN)
-    feats = feature_index(boundaries)
-    cells = feats.select(
-        F.explode(F.sequence(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))).alias("cell_x"),
-        F.col("*"),
-    ).select(
-        "cell_x",
-        F.explode(F.sequence(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size))).alias("cell_y"),
-        F.col("*"),
+    # A row of cells shares the edges that reach its band, so these are picked once per row.
+    rows = feature_index(boundaries).select(
+        F.explode(F.sequence(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size))).alias("cell_y"), F.col("*")
     )
-    x0 = F.col("cell_x") * size - margin
-    x1 = (F.col("cell_x") + 1) * size + margin
     y0 = F.col("cell_y") * size - margin
     y1 = (F.col("cell_y") + 1) * size + margin
     band = F.filter("edges", lambda e: (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1))
-    banded = cells.withColumn("band", band)
-    touches = F.exists("band", lambda e: (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1))
+    cells = rows.withColumn("edges", band).select(
+        F.explode(F.sequence(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))).alias("cell_x"), F.col("*")
+    )
+    x0 = F.col("cell_x") * size - margin
+    x1 = (F.col("cell_x") + 1) * size + margin
+    touches = F.exists("edges", lambda e: (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1))
     centre_x = (F.col("cell_x") + 0.5) * size
     centre_y = (F.col("cell_y") + 0.5) * size
-    centre_inside = contains(F.col("band"), F.col("polygons"), centre_x, centre_y)
+    centre_inside = contains(F.col("edges"), F.col("polygons"), centre_x, centre_y)
+    placed = cells.withColumn("touches", touches).withColumn("inside", F.when(~F.col("touches"), centre_inside))
     feature = F.struct(
         "zipcode",
         "feature_id",
         "polygons",
-        F.col("band").alias("edges"),
-        touches.alias("touches"),
-        centre_inside.alias("inside"),
+        F.when(F.col("touches"), F.col("edges")).alias("edges"),
+        "touches",
+        "inside",
         "xmin",
         "xmax",
         "ymin",
         "ymax",
     )
-    return banded.groupBy("cell_x", "cell_y").agg(F.array_sort(F.collect_list(feature)).alias("candidates"))
+    reached = placed.where(F.col("touches") | F.col("inside"))
+    return reached.groupBy("cell_x", "cell_y").agg(F.array_sort(F.collect_list(feature)).alias("candidates"))
 
 
 def attach_candidates(
