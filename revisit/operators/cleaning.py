@@ -21,7 +21,7 @@ from revisit.functions import (
     parse_number,
     parse_timestamp,
 )
-from revisit.operators.spatial import DEFAULT_CELL, polygon_zip
+from revisit.operators.spatial import DEFAULT_CELL, containing_feature, polygon_zip
 
 # Fields that are copied to RAW_<name> before they are parsed or tidied.
 RAW_COPIES = ("violation_description", "grade", "score", "inspection_date")
@@ -163,3 +163,27 @@ def clean_records(
             typed = typed.withColumn(c, parse_number(F.col(c).cast("string")))
     extra = [c for c in keep if c in typed.columns and c not in CLEANED_COLUMNS]
     return typed.select(*[c for c in CLEANED_COLUMNS if c in typed.columns], *extra)
+
+
+def clean_export(raw: DataFrame, boundaries: DataFrame, attributes: DataFrame, cell_size: float = DEFAULT_CELL) -> DataFrame:
+    """Cleaned rows that keep every input column and name the boundary feature around each row's point.
+
+    One row per input row.  Each changed field is followed by its ``RAW_`` copy.
+    ``boundaries`` are loaded features; ``attributes`` has their ``feature_id`` (each
+    once) and any columns to add, which are named ``boundary_<column>``.  ``zipcode``
+    is the feature's, else the stated one (``zipcode`` or ``postal_code``) in five characters.
+    """
+    require_columns(trim_column_names(raw), (*REQUIRED, "latitude", "longitude"))
+    rows = standardize(raw)
+    kept = [c for c in rows.columns if not c.startswith("RAW_") and c != "is_critical_description"]
+    if "zipcode" not in kept:
+        stated = F.col("postal_code") if "postal_code" in kept else F.lit(None).cast("string")
+        rows, kept = rows.withColumn("zipcode", stated), [*kept, "zipcode"]
+    for c in ("latitude", "longitude"):
+        rows = rows.withColumn(c, parse_number(F.col(c).cast("string")))
+    named = [F.col(c).alias(f"boundary_{c}") for c in attributes.columns]
+    found = containing_feature(rows, "longitude", "latitude", boundaries, cell_size)
+    found = found.join(attributes.select(*named), "boundary_feature_id", "left")
+    found = found.withColumn("zipcode", F.coalesce("boundary_zipcode", normalize_zip("zipcode")))
+    columns = [n for c in kept for n in (c, f"RAW_{c}") if n in found.columns]
+    return found.select(*columns, "is_critical_description", *[f"boundary_{c}" for c in attributes.columns])

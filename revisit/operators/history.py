@@ -94,6 +94,7 @@ def visit_partials(
     carry: Iterable[str] = ("zipcode",),
     id_col: str = "camis",
     date_col: str = "inspection_date",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Mergeable per-visit aggregates of cleaned rows.
 
@@ -116,7 +117,7 @@ def visit_partials(
 
     return (
         cleaned.where(F.col(id_col).isNotNull() & F.col(date_col).isNotNull())
-        .groupBy(id_col, date_col)
+        .groupBy(*within, id_col, date_col)
         .agg(
             F.count(count_col).alias("violation_count"),
             F.count_if(F.col("is_critical_description")).alias("critical_violations"),
@@ -136,21 +137,26 @@ def merge_partials(partials: DataFrame, id_col: str = "camis", date_col: str = "
 
 
 def history_from_partials(
-    partials: DataFrame, carry: Iterable[str] = ("zipcode",), id_col: str = "camis", date_col: str = "inspection_date"
+    partials: DataFrame,
+    carry: Iterable[str] = ("zipcode",),
+    id_col: str = "camis",
+    date_col: str = "inspection_date",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Number the visits of merged partials and add the gap to the previous visit."""
     carry = [c for c in carry]
     visits = partials.select(
+        *within,
         id_col,
         date_col,
         "violation_count",
         "critical_violations",
         *[F.col(f"{c}.value").alias(c) for c in ("score", "grade", "action", *carry)],
     )
-    numbered = number_within(visits, [id_col], date_col, "inspection_number", "prev_inspection_date")
+    numbered = number_within(visits, [*within, id_col], date_col, "inspection_number", "prev_inspection_date")
     numbered = numbered.withColumn("days_since_prev", days_between("prev_inspection_date", date_col))
     rest = [c for c in HISTORY_COLUMNS if c not in (id_col, date_col)]
-    return numbered.select(id_col, date_col, *carry, *rest)
+    return numbered.select(*within, id_col, date_col, *carry, *rest)
 
 
 def establishment_history(
@@ -158,6 +164,7 @@ def establishment_history(
     carry: Iterable[str] = ("zipcode",),
     id_col: str = "camis",
     date_col: str = "inspection_date",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per establishment visit, numbered in time order.
 
@@ -166,6 +173,9 @@ def establishment_history(
     ``critical_violations`` counts flagged rows; score, grade, action and the
     ``carry`` columns take the first non-null value in landing order, each on
     its own.  Visits at the same instant merge.  Columns: id, date, the carried
-    columns, then ``HISTORY_COLUMNS`` from ``violation_count`` on.
+    columns, then ``HISTORY_COLUMNS`` from ``violation_count`` on.  With ``within``,
+    such as a download id, each of its values has a history of its own, and these
+    columns come first.
     """
-    return history_from_partials(visit_partials(cleaned, carry, id_col, date_col), carry, id_col, date_col)
+    partials = visit_partials(cleaned, carry, id_col, date_col, within)
+    return history_from_partials(partials, carry, id_col, date_col, within)

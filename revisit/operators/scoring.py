@@ -15,6 +15,8 @@ Higher means worse.  Nothing is clipped; a constant component adds 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,34 +27,43 @@ def _scale(v: Column, lo: Column, hi: Column) -> Column:
     return (v - lo) / (hi - lo + F.lit(EPSILON))
 
 
+def _with_statistics(rows: DataFrame, name: str, statistics: Column, within: Sequence[str]) -> DataFrame:
+    """Add one struct of statistics to every row: of the whole table, or of the rows equal in ``within``.
+
+    Attached once as a column, so the plan holds one subquery or join per
+    statistics row however many expressions read its fields.
+    """
+    if not within:
+        return rows.withColumn(name, rows.select(statistics).scalar())
+    return rows.join(rows.groupBy(*within).agg(statistics.alias(name)), list(within))
+
+
 def hygiene_index(
     history: DataFrame,
     weight_score: float = 0.4,
     weight_critical: float = 0.5,
     weight_violation_count: float = 0.1,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``score_filled``, ``hygiene_index_raw`` and ``hygiene_index``.
 
     Null violation counts are taken as 0 for scaling only; the stored columns
-    are unchanged.  If every score is null, so are all three new columns.
+    are unchanged.  If every score is null, so are all three new columns.  With
+    ``within`` (columns that are never null), each of its values is scored by itself.
     """
     crit = F.coalesce(F.col("critical_violations"), F.lit(0)).cast("double")
     viol = F.coalesce(F.col("violation_count"), F.lit(0)).cast("double")
-    stats = history.select(
-        F.struct(
-            F.median("score").alias("median"),
-            # The median lies between them, so these bound score_filled too.
-            F.min("score").alias("s_lo"),
-            F.max("score").alias("s_hi"),
-            F.min(crit).alias("c_lo"),
-            F.max(crit).alias("c_hi"),
-            F.min(viol).alias("v_lo"),
-            F.max(viol).alias("v_hi"),
-        )
-    ).scalar()
-    # Each statistics row is attached once as a column, so the plan holds one
-    # subquery per statistics row however many expressions read its fields.
-    staged = history.withColumn("_stats", stats)
+    statistics = F.struct(
+        F.median("score").alias("median"),
+        # The median lies between them, so these bound score_filled too.
+        F.min("score").alias("s_lo"),
+        F.max("score").alias("s_hi"),
+        F.min(crit).alias("c_lo"),
+        F.max(crit).alias("c_hi"),
+        F.min(viol).alias("v_lo"),
+        F.max(viol).alias("v_hi"),
+    )
+    staged = _with_statistics(history, "_stats", statistics, within)
     st = F.col("_stats")
     filled = F.coalesce(F.col("score"), st["median"])
     raw = (
@@ -61,9 +72,7 @@ def hygiene_index(
         + F.lit(weight_violation_count) * _scale(viol, st["v_lo"], st["v_hi"])
     )
     with_raw = staged.withColumn("score_filled", filled.cast("double")).withColumn("hygiene_index_raw", raw).drop("_stats")
-    raw_stats = with_raw.select(
-        F.struct(F.min("hygiene_index_raw").alias("lo"), F.max("hygiene_index_raw").alias("hi"))
-    ).scalar()
+    bounds = F.struct(F.min("hygiene_index_raw").alias("lo"), F.max("hygiene_index_raw").alias("hi"))
     rs = F.col("_raw_stats")
     index = F.lit(100.0) * _scale(F.col("hygiene_index_raw"), rs["lo"], rs["hi"])
-    return with_raw.withColumn("_raw_stats", raw_stats).withColumn("hygiene_index", index).drop("_raw_stats")
+    return _with_statistics(with_raw, "_raw_stats", bounds, within).withColumn("hygiene_index", index).drop("_raw_stats")

@@ -250,6 +250,19 @@ def point_in_polygon_matches(
     ).drop("_match", "candidates")
 
 
+def containing_feature(points: DataFrame, x: str, y: str, boundaries: DataFrame, cell_size: float = DEFAULT_CELL) -> DataFrame:
+    """Add ``boundary_feature_id`` and ``boundary_zipcode`` of the one feature chosen for each point.
+
+    Of several containing features it is the one with the smallest ZIP, then the
+    smallest id; without any, both are null.
+    """
+    with_cands = attach_candidates(points, x, y, boundaries, cell_size)
+    chosen = with_cands.withColumn("_match", F.get(containing_features(x, y), 0)).drop("candidates")
+    return chosen.withColumns(
+        {"boundary_feature_id": F.col("_match.feature_id"), "boundary_zipcode": F.col("_match.zipcode")}
+    ).drop("_match")
+
+
 def polygon_zip(points: DataFrame, x: str, y: str, boundaries: DataFrame, cell_size: float = DEFAULT_CELL) -> DataFrame:
     """Add ``polygon_zipcode``: the smallest ZIP among features containing the point."""
     with_cands = attach_candidates(points, x, y, boundaries, cell_size)

@@ -13,6 +13,8 @@ inputs where even that is too much.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,13 @@ def area_period_summary(
     date_col: str = "inspection_date",
     freq: str = "M",
     approx: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Seven measures per (area, period) present; empty periods are not filled.
 
     Rows with a null area or date are dropped.  Means skip nulls; the median is
     exact (mean of the middle pair) unless ``approx``; ``closure_share`` counts
-    a null action as not closed.
+    a null action as not closed.  The columns ``within`` keep tables of their own apart.
     """
     rows = scored.where(F.col(area_col).isNotNull() & F.col(date_col).isNotNull()).withColumn(
         "period", period_start(date_col, freq)
@@ -56,7 +59,7 @@ def area_period_summary(
     else:
         median = F.median("hygiene_index")
         distinct = F.count_distinct("camis")
-    return rows.groupBy(area_col, "period").agg(
+    return rows.groupBy(*within, area_col, "period").agg(
         F.avg("hygiene_index").alias("mean_hygiene_index"),
         median.cast("double").alias("median_hygiene_index"),
         F.count("inspection_number").alias("inspections"),

@@ -7,27 +7,22 @@ total order over row contents, the result does not depend on how rows are
 split into batches or in which order they arrive, and merging the same rows
 again changes nothing.
 
-``merge_into`` applies that to a table kept as numbered version folders under
-one directory: it reads the newest complete version, merges the new rows and
-writes the next version.  Readers always see a complete version.
+``merge_into`` applies that to a published table: it reads the current rows, merges
+the new ones and publishes the result.
 """
 
 from __future__ import annotations
 
-import os
-import re
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisit.operators.quality import version_order
+from revisit.sources.publish import Publication
 
 VIOLATION_KEY = ("camis", "inspection_date", "violation_code")
 
-_VERSION = re.compile(r"^v(\d{8})$")
-
-
 def latest_versions(rows: DataFrame, key: Sequence[str] = VIOLATION_KEY) -> DataFrame:
     """One row per key: the newest version, fields unchanged.  A null key part is a value."""
     fields = [c for c in rows.columns]
@@ -35,40 +30,14 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = VIOLATION_KEY) -> Data
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in fields])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a versioned table, if any."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            if best is None or int(m.group(1)) > best[0]:
-                best = (int(m.group(1)), name)
-    return os.path.join(table_dir, best[1]) if best else None
-
-
 def merge_into(spark: SparkSession, table_dir: str, rows: DataFrame, key: Sequence[str] = VIOLATION_KEY) -> DataFrame:
-    """Merge ``rows`` into the versioned table and return the new current version.
+    """Merge ``rows`` into the table published at ``table_dir`` and return the new current one.
 
-    New keys are inserted and a key is replaced only by a newer version.  The
-    merged result is written as the next version folder, so a failed write
-    leaves the previous version current.
+    New keys are inserted and a key is replaced only by a newer version.  A failed
+    merge leaves the table as it was.
     """
-    current = current_version(spark, table_dir)
-    merged = rows
-    number = 1
-    if current is not None:
-        merged = spark.read.parquet(current).select(*rows.columns).unionByName(rows)
-        number = int(_VERSION.match(os.path.basename(current)).group(1)) + 1
-    target = os.path.join(table_dir, f"v{number:08d}")
-    latest_versions(merged, key).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    place = Publication(spark, table_dir)
+    merged = rows if place.current() is None else place.read("rows").select(*rows.columns).unionByName(rows)
+    with place.replace() as run:
+        latest_versions(merged, key).write.parquet(f"{run}/rows")
+    return spark.read.parquet(f"{run}/rows")

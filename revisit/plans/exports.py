@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisit.plans import common
-from revisit.plans.quality import dataset_slug
-from revisit.sources import export_pages, output_dir
+from revisit.sources import dataset_slug, export_pages, output_dir
 from revisit.sources.pages import land_pages, page_headers, parse_pages
 from revisit.sources.sinks import read_csv, write_csv, write_parquet
 

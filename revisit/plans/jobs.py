@@ -1,8 +1,8 @@
 """Batch jobs: clean, history and index, area summary, model, map layer, and all of them.
 
-Each job writes its output under one folder, replacing earlier output, and
-returns a scan of what it wrote, so a later job starts from stored files rather
-than from a long lineage.  Row counts read and written are collected with
+Each job publishes its output at a fixed place, where it becomes the current one for
+readers (see ``revisit.sources.publish``), and returns a scan of what it wrote, so a
+later job starts from stored files rather than from a long lineage.  Row counts read and written are collected with
 ``Observation`` metrics during the write itself, with no extra pass.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,8 +24,7 @@ from revisit.operators.scoring import hygiene_index
 from revisit.operators.summary import area_period_summary, latest_per_area, sample_area_series
 from revisit.plans import common
 from revisit.plans.model import fit_hygiene_model
-from revisit.plans.quality import dataset_slug
-from revisit.sources import inspection_rows, output_dir, zip_boundaries
+from revisit.sources import inspection_rows, publication, zip_boundaries
 from revisit.sources.boundaries import load_boundaries
 from revisit.sources.sinks import write_parquet, write_text
 
@@ -41,25 +41,21 @@ class JobPaths:
         return os.path.join(self.root, name)
 
 
-def job_paths(spark: SparkSession, data_dir: str) -> JobPaths:
-    """Output folders for the jobs run over one data folder."""
-    return JobPaths(output_dir(spark, "jobs", dataset_slug(data_dir)))
-
-
-def clean_job(spark: SparkSession, raw: DataFrame, boundaries: DataFrame, target: str) -> DataFrame:
-    """Clean every landed row, assign its ZIP and write the cleaned table.
-
-    The numbers of rows read and written go to a one-row table beside it, ``<target>_counts``.
-    """
+def write_counted(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+    """Write ``clean(raw)``, and the numbers of rows read and written to ``<target>_counts``."""
     seen, kept = Observation("rows_read"), Observation("rows_written")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_records(observed, load_boundaries(boundaries)).observe(kept, F.count(F.lit(1)).alias("rows"))
-    out = write_parquet(cleaned, target)
+    out = write_parquet(clean(observed).observe(kept, F.count(F.lit(1)).alias("rows")), target)
     counts = [(seen.get["rows"], kept.get["rows"])]
-    write_parquet(spark.createDataFrame(counts, "rows_read bigint, rows_written bigint"), target + "_counts")
+    write_parquet(raw.sparkSession.createDataFrame(counts, "rows_read bigint, rows_written bigint"), target + "_counts")
     return out
 
 
+def clean_job(spark: SparkSession, raw: DataFrame, boundaries: DataFrame, target: str) -> DataFrame:
+    """Clean every landed row, assign its ZIP and write the cleaned table with its row counts."""
+    return write_counted(raw, lambda rows: clean_records(rows, load_boundaries(boundaries)), target)
+
+
 def history_job(cleaned: DataFrame, target: str) -> DataFrame:
     """Build the visit history from the cleaned table, score it and write it."""
     hist = write_parquet(establishment_history(cleaned), target + "_unscored")
@@ -93,33 +89,37 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def clean_inspections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned table of every landed row, written and read back."""
-    paths = job_paths(spark, data_dir)
     raw, bounds = _inputs(spark, data_dir)
-    return clean_job(spark, raw, bounds, paths.cleaned)
+    with publication(spark, data_dir, "cleaning").replace() as run:
+        return clean_job(spark, raw, bounds, f"{run}/cleaned")
 
 
 def history_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored visit history built from the written cleaned table."""
-    paths = job_paths(spark, data_dir)
-    return history_job(clean_inspections_job(spark, data_dir), paths.establishment_history)
+    cleaned = clean_inspections_job(spark, data_dir)
+    with publication(spark, data_dir, "history").replace() as run:
+        return history_job(cleaned, f"{run}/establishment_history")
 
 
 def area_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP by month summary built from the written scored history."""
-    paths = job_paths(spark, data_dir)
-    return summary_job(history_index_job(spark, data_dir), paths.area_summary)
+    scored = history_index_job(spark, data_dir)
+    with publication(spark, data_dir, "summary").replace() as run:
+        return summary_job(scored, f"{run}/area_summary")
 
 
 def panel_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-effects model terms (fit statistics written beside them)."""
-    paths = job_paths(spark, data_dir)
-    return model_job(history_index_job(spark, data_dir), paths.model_terms, paths.model_fit)
+    scored = history_index_job(spark, data_dir)
+    with publication(spark, data_dir, "model").replace() as run:
+        return model_job(scored, f"{run}/model_terms", f"{run}/model_fit")
 
 
 def map_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer table (GeoJSON features and layer centre written beside it)."""
-    paths = job_paths(spark, data_dir)
-    layer = map_job(zip_boundaries(spark, data_dir), area_summary_job(spark, data_dir), paths)
+    summary = area_summary_job(spark, data_dir)
+    with publication(spark, data_dir, "map").replace() as run:
+        layer = map_job(zip_boundaries(spark, data_dir), summary, JobPaths(run))
     return layer.select("feature_id", "zipcode", "period", "mean_hygiene_index", "class")
 
 
@@ -127,10 +127,13 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every step from landed rows and report what each output received.
 
     A failing model or map step is reported as ``failed`` with 0 rows and the
-    remaining steps still run.  Outputs replace those of earlier runs.
+    remaining steps still run.  Outputs replace those of earlier runs together.
     """
-    paths = job_paths(spark, data_dir)
-    raw, bounds = _inputs(spark, data_dir)
+    with publication(spark, data_dir, "analysis").replace() as run:
+        return _analyse(spark, *_inputs(spark, data_dir), JobPaths(run))
+
+
+def _analyse(spark: SparkSession, raw: DataFrame, bounds: DataFrame, paths: JobPaths) -> DataFrame:
     report = []
     cleaned = clean_job(spark, raw, bounds, paths.cleaned)
     report.append(("clean", "ok", cleaned.count()))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revisit.operators import layers
 from revisit.operators.summary import latest_per_area
 from revisit.plans import common, visits
-from revisit.plans.quality import dataset_slug
-from revisit.sources import output_dir
+from revisit.sources import dataset_slug, output_dir
 from revisit.sources.sinks import write_text
 
 

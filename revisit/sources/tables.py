@@ -6,11 +6,13 @@ Reads are lazy, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revisit.sources.publish import Publication
 from revisit.sources.storage import shared_dir
 
 
@@ -36,6 +38,16 @@ def export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_pages")
 
 
+def dataset_slug(data_dir: str) -> str:
+    """A short stable folder name for outputs derived from one data folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def publication(spark: SparkSession, data_dir: str, job: str) -> Publication:
+    """Where the results of a job over one data folder are published."""
+    return Publication(spark, "/".join([shared_dir(spark), "published", dataset_slug(data_dir), job]))
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder for the outputs of one run, below the shared output location.
 

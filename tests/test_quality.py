@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from revisit.operators.quality import duplicate_rows_report, latest_profile, split_bad_rows
-from revisit.operators.upsert import current_version, latest_versions, merge_into
+from revisit.operators.upsert import latest_versions, merge_into
+from revisit.sources.publish import Publication
 
 COLS = (
     "camis string, inspection_date string, violation_code string, score string, latitude string, longitude string, "
@@ -62,7 +63,7 @@ def test_upsert_keeps_newest_and_is_repeatable(spark, rows, tmp_path):
     once = merge_into(spark, table, rows)
     twice = merge_into(spark, table, rows)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    assert current_version(spark, table).endswith("v00000002")
+    assert len(Publication(spark, table).finished()) == 2
     newest = {(r["camis"], r["violation_code"], r["inspection_date"]): r for r in once.collect()}
     assert newest[("1", "A", "2024-01-05T00:00:00.000")]["score"] == "15"
     older = rows.where(F.col("source_page") == 0)
@@ -76,6 +77,6 @@ def test_upsert_independent_of_split(spark, rows, tmp_path):
     table = str(tmp_path / "split")
     for page in (2, 1, 0):
         merge_into(spark, table, rows.where(F.col("source_page") == page))
-    split = spark.read.parquet(current_version(spark, table))
+    split = Publication(spark, table).read("rows")
     whole = latest_versions(rows)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
