@@ -148,6 +148,15 @@ def check_headers(parsed: DataFrame) -> DataFrame:
     )
 
 
+def require_fields(parsed: DataFrame, names) -> None:
+    """Raise naming the columns that the first page of some download lacks."""
+    wanted = F.array(*[F.lit(n) for n in names])
+    lacking = check_headers(parsed).select("download_id", F.array_except(wanted, "first_header").alias("names"))
+    bad = lacking.where(F.size("names") > 0).first()
+    if bad is not None:
+        raise ValueError(f"export download {bad['download_id']} lacks column(s): {', '.join(bad['names'])}")
+
+
 def land_pages(parsed: DataFrame, fields=EXPORT_FIELDS, tokens=NULL_TOKENS) -> DataFrame:
     """Landed string rows with ``download_id, page_id, line_in_page, row_order`` first.
 
