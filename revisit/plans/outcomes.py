@@ -15,6 +15,8 @@ from revisit.operators.survival import survival_curves
 from revisit.operators.upsert import latest_versions
 from revisit.plans import common
 from revisit.plans.jobs import clean_job, history_index_job, history_job
+from revisit.plans.quality import NEWEST_VERSIONS_SQL
+from revisit.plans.records import PARSED_DATE_SQL
 from revisit.sources import inspection_rows, publication, zip_boundaries
 from revisit.sources.sinks import write_parquet
 from revisit.sources.storage import RunFolder
@@ -137,3 +139,46 @@ def restated_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f"{side}_{c}" for c in compared for side in ("landed", "restated")],
         (~(same[0] & same[1] & same[2])).alias("changed"),
     )
+
+
+# DuckDB SQL stating the same results, used as test oracles (see ``common``).
+_FIRST_POINT = "arg_min({c}, source_page * 1000000000 + source_line) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+NEARBY_HYGIENE_SQL = f"""WITH {common.scored_sql()},
+points AS (SELECT camis, inspection_date, {_FIRST_POINT.format(c='latitude')}, {_FIRST_POINT.format(c='longitude')}
+           FROM cleaned GROUP BY camis, inspection_date),
+latest AS (SELECT camis, hygiene_index, radians(latitude) AS lat, radians(longitude) AS lon
+           FROM (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY camis ORDER BY inspection_number DESC) = 1)
+           JOIN points USING (camis, inspection_date)
+           WHERE hygiene_index IS NOT NULL AND latitude <> 0 AND longitude <> 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180)
+SELECT a.camis, any_value(a.hygiene_index) AS hygiene_index, count(b.camis) AS neighbours, avg(b.hygiene_index) AS neighbour_mean_index
+FROM latest a LEFT JOIN latest b ON a.camis <> b.camis AND 2 * 6371008.8 * asin(sqrt(
+  pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 500
+GROUP BY a.camis"""
+
+CLOSURE_SURVIVAL_BY_DISTRICT_SQL = f"""WITH parsed AS (
+  SELECT *, CAST({PARSED_DATE_SQL.format(c='inspection_date')} AS TIMESTAMP) AS d FROM inspection_rows),
+visits AS (SELECT camis, d, arg_min(action, source_page * 1000000000 + source_line) FILTER (WHERE action IS NOT NULL) AS action
+           FROM parsed WHERE d >= TIMESTAMP '2000-01-01' GROUP BY camis, d),
+named AS (SELECT camis, boro FROM parsed WHERE d >= TIMESTAMP '2000-01-01' AND boro IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY camis ORDER BY d, source_page, source_line) = 1),
+spans AS (SELECT camis, min(d) AS first, max(d) AS last, min(d) FILTER (WHERE action ILIKE '%closed%') AS closure FROM visits GROUP BY camis),
+units AS (SELECT boro, closure IS NOT NULL AS closed,
+                 CAST(floor((epoch_us(coalesce(closure, last)) - epoch_us(first)) / 86400000000.0) AS BIGINT) AS days
+          FROM spans JOIN named USING (camis)),
+risks AS (SELECT e.boro, e.days, e.closures, (SELECT count(*) FROM units u WHERE u.boro = e.boro AND u.days >= e.days) AS at_risk
+          FROM (SELECT boro, days, count(*) AS closures FROM units WHERE closed GROUP BY boro, days) e)
+SELECT r.boro, r.days, r.at_risk, r.closures,
+       (SELECT product(1 - s.closures / s.at_risk) FROM risks s WHERE s.boro = r.boro AND s.days <= r.days) AS survival
+FROM risks r"""
+
+RESTATED_HISTORY_JOB_SQL = f"""WITH newest AS ({NEWEST_VERSIONS_SQL}),
+landed AS (WITH {common.scored_sql()} SELECT * FROM scored),
+restated AS (WITH inspection_rows AS (SELECT * FROM newest), {common.scored_sql()} SELECT * FROM scored)
+SELECT camis, inspection_date, l.zipcode,
+       l.violation_count AS landed_violation_count, r.violation_count AS restated_violation_count,
+       l.critical_violations AS landed_critical_violations, r.critical_violations AS restated_critical_violations,
+       l.score AS landed_score, r.score AS restated_score,
+       l.hygiene_index AS landed_hygiene_index, r.hygiene_index AS restated_hygiene_index,
+       (l.violation_count, l.critical_violations, l.score) IS DISTINCT FROM (r.violation_count, r.critical_violations, r.score) AS changed
+FROM landed l JOIN restated r USING (camis, inspection_date)"""
