@@ -1,8 +1,8 @@
-"""Checks of paged downloads: offsets that no page covers, and rows that unsorted paging repeats."""
+"""Checks of paged downloads: missing offsets, rows that unsorted paging repeats, and changes from one to the next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.sources.pages import EXPORT_FIELDS
@@ -84,3 +84,41 @@ def completeness(pages: DataFrame, roots: DataFrame, landed: DataFrame) -> DataF
         F.coalesce("repeated", F.lit(0)).alias("repeated_rows"),
         ((missing == 0) & F.coalesce("ended", F.lit(False))).alias("complete"),
     )
+
+
+VIOLATION = ("camis", "inspection_date", "violation_code")
+
+
+def download_changes(landed: DataFrame, order: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
+    """Violations whose rows differ between a download and the one before it.
+
+    ``order`` has ``download_id, previous_download_id``; downloads without a previous
+    one are compared with nothing.  Rows are compared as sets over ``fields``, null
+    being a value.  Returns these two ids, the violation's key, ``change`` (added,
+    removed or revised) and, if revised, the sorted names of the fields whose sets of
+    values differ.
+    """
+    pairs = order.where("previous_download_id IS NOT NULL")
+    late = landed.join(pairs, "download_id").select("download_id", "previous_download_id", F.lit(2).alias("side"), *fields)
+    early = landed.withColumnRenamed("download_id", "previous_download_id").join(pairs, "previous_download_id")
+    both = late.unionByName(early.select("download_id", "previous_download_id", F.lit(1).alias("side"), *fields))
+    # Sides add up as bits: 1 only before, 2 only after, 3 both.
+    pair, sides = ["download_id", "previous_download_id"], lambda c: F.bit_or(c).alias("side")
+    rows = both.groupBy(*pair, *fields).agg(sides("side"))
+    found = rows.groupBy(*pair, *VIOLATION).agg(sides("side"), F.bool_or(F.col("side") != 3).alias("differs")).where("differs")
+
+    revised = found.where("side = 3").select(*[F.col(c).alias(f"_{c}") for c in (*pair, *VIOLATION)])
+    touched = rows.join(revised, _all(F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*pair, *VIOLATION)), "left_semi")
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in sorted(fields)]))
+    each = touched.select(*pair, *VIOLATION, "side", values.alias("v")).groupBy(*pair, *VIOLATION, "v.field", "v.value").agg(sides("side"))
+    names = each.groupBy(*pair, *VIOLATION).agg(F.sort_array(F.collect_set(F.when(F.col("side") != 3, F.col("field")))).alias("changed_fields"))
+    change = F.element_at(F.array(F.lit("removed"), F.lit("added"), F.lit("revised")), F.col("side"))
+    plain = found.where("side != 3").select(*pair, *VIOLATION, change.alias("change"), F.lit(None).cast("array<string>").alias("changed_fields"))
+    return plain.unionByName(names.select(*pair, *VIOLATION, F.lit("revised").alias("change"), "changed_fields"))
+
+
+def _all(conditions) -> Column:
+    result = F.lit(True)
+    for condition in conditions:
+        result = result & condition
+    return result

@@ -23,6 +23,7 @@ class Publication:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
+        self._own: list[str] = []
 
     def _path(self, path: str):
         at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,7 +65,14 @@ class Publication:
             yield run
             store, marker = self._path(f"{run}/{_FINISHED}")
             store.create(marker, False).close()
+            self._own.append(run)
         except BaseException:
             store, at = self._path(run)
             store.delete(at, True)
             raise
+
+    def drop_replaced(self) -> None:
+        """Remove the runs that this object published and replaced since."""
+        while len(self._own) > 1:
+            store, at = self._path(self._own.pop(0))
+            store.delete(at, True)

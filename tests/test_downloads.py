@@ -11,7 +11,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from revisit.operators.downloads import OFFSET_BLOCK, missing_offsets
+from revisit.operators.downloads import OFFSET_BLOCK, download_changes, missing_offsets
 from revisit.plans import downloads
 from revisit.sources import publication
 from revisit.sources.pages import EXPORT_FIELDS
@@ -142,3 +142,32 @@ def test_csv_files_give_the_same_rows(spark, folder, tmp_path):
     key = lambda rows: sorted(map(repr, rows.select(*shared).collect()))
     assert key(cleaned) == key(expected)
     assert cleaned.where(F.col("source_file") == "download.csv").count() == 4
+
+
+def test_downloads_are_published_in_turn(spark, folder):
+    found = {r.download_id: tuple(r)[1:4] for r in downloads.publish_downloads_job(spark, folder).collect()}
+    # Download 3 has a gap, 4 no good page and 5 no rows.
+    assert found == {1: ("current", None, 3), 3: ("rejected", None, 0), 4: ("rejected", None, 0), 5: ("rejected", None, 0)}
+    place = publication(spark, folder, "downloads")
+    held = place.read("history")
+    assert [tuple(r) for r in place.read("area_month_summary").select("download_id").distinct().collect()] == [(1,)]
+    downloads.publish_downloads_job(spark, folder)
+    assert held.count() == place.read("history").count() == 3
+
+
+def test_changes_between_downloads(spark):
+    fields = ("camis", "inspection_date", "violation_code", "score", "grade")
+    rows = [
+        (1, "a", "d", None, "1", "A"), (1, "a", "d", None, "2", "B"), (1, "b", "d", "x", "1", None), (1, "c", "d", "x", "1", "A"),
+        (2, "a", "d", None, "1", "B"), (2, "a", "d", None, "2", "A"), (2, "b", "d", "x", "1", "A"), (2, "b", "d", "x", "1", "A"), (2, "e", None, "x", "1", "A"),
+        (3, "e", None, "x", "1", "A"), (3, "b", "d", "x", "1", "A"), (3, "a", "d", None, "2", "A"), (3, "a", "d", None, "1", "B"),
+    ]
+    landed = spark.createDataFrame(rows, "download_id long, " + ", ".join(f"{f} string" for f in fields))
+    order = spark.createDataFrame([(1, None), (2, 1), (3, 2)], "download_id long, previous_download_id long")
+    found = sorted((tuple(r) for r in download_changes(landed, order, fields).collect()), key=str)
+    assert found == [
+        (2, 1, "a", "d", None, "revised", []),
+        (2, 1, "b", "d", "x", "revised", ["grade"]),
+        (2, 1, "c", "d", "x", "removed", None),
+        (2, 1, "e", None, "x", "added", None),
+    ]
