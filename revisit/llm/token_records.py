@@ -14,6 +14,7 @@ checksum apart from the checksum of data that holds checksums.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +38,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Bytes before and after a record's payload.
 _HEAD, _TAIL = 12, 4
-# Words whose ids a task remembers at a time, and words encoded in one call.
+# Words whose ids a process remembers in a generation, and words encoded in one call.
 _REMEMBERED, _TOGETHER = 400_000, 1000
 # White space to Python's split() but not to tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -87,7 +89,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, kind: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.kind, self.known = kind, {}
+        self.kind, self.known, self.older = kind, {}, {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -114,9 +116,13 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null is an empty text."""
         if len(self.known) > _REMEMBERED:
-            self.known = {}
+            self.known, self.older = {}, self.known
         split = [None if any(s in (text or "") for s in _SEPARATORS) else (text or "").split() for text in texts]
         new = {word for words in split if words for word in words} - self.known.keys()
+        # Words of the last generation that are still in use move on to this one.
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        new -= again
         # The tokenizer lower-cases, so an ASCII word costs the same ids in any case.
         lower = {word: word.lower() for word in new if word.isascii() and not word.islower()}
         new = (new - lower.keys() | set(lower.values())) - self.known.keys()
@@ -132,6 +138,20 @@ class WordEncoder:
         ]
 
 
+def worker_encoder(tokenizer_json: str, kind: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps the words it learnt from task to task.
+
+    It is held by the ``tokenizers`` package: this module may be sent to the process
+    anew with every task.
+    """
+    held = vars(tokenizers).setdefault("_word_encoders", {})
+    key = (kind, hashlib.sha256(tokenizer_json.encode()).digest())
+    if key not in held:
+        held.clear()
+        held[key] = WordEncoder(tokenizer_json, kind)
+    return held[key]
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Write ``doc_id, text`` rows as records below ``folder`` and return the unsaved index.
 
@@ -148,7 +168,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         task = TaskContext.get()
-        encoder, end = WordEncoder(tokenizer_json, kind), np.array([end_id], dtype=kind).tobytes()
+        encoder, end = worker_encoder(tokenizer_json, kind), np.array([end_id], dtype=kind).tobytes()
         storage, root = fs.FileSystem.from_uri(folder)
         storage.create_dir(root)
         file = f"records-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
