@@ -7,7 +7,9 @@ most once on a page, so that they nest into one template; the spaces between
 them are the slots that pages fill.  The innermost slot with most of the host's
 text is the main one, and the article around it, or what else the pages do not
 share, belongs to it.  Menus, adverts, comments and other parts that their element
-or class gives away never count as text, unless they enclose the page's own.
+or class gives away never count as text, unless they enclose the page's own.  Where
+a name inside an article may as well be its subject, as in ``market-share``, the classes
+decide: a text in one class with a container is template, any other is the page's own.
 
 Vectors are compared by sums of hashes, so no host's pages are gathered anywhere.
 """
@@ -35,6 +37,8 @@ from revisit.sources.tables import read_table
 MAIN_SHARE = 0.5
 # Share of a host's pages that have a text of the template at least.
 REPEATED_SHARE = 0.5
+# And an optional part of the template, which keeps the list of their texts short on hosts of any size.
+OPTIONAL_SHARE = 0.01
 # Parts that the pages of a host are joined in.
 PARTS = 64
 _CONTAINERS = frozenset(
@@ -54,6 +58,11 @@ _ASIDE_WORD = re.compile(
     r"notices?|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![^\W_])",
     re.IGNORECASE,
 )
+# Words that say no more about a side part than where or how it is shown.
+_PLACE_WORDS = frozenset(
+    "area articles bar block bottom box buttons container floating icons inline inner item items left links list middle mobile outer "
+    "panel posts right row section site slot sticky stories text top unit wrap wrapper".split()
+)
 # Names of parts that can be longer than the text they follow.
 _FOLLOWING = re.compile(r"(?<![^\W_])(?:comments?|replies|related)(?![^\W_])", re.IGNORECASE)
 _MARKUP = re.compile(
@@ -78,25 +87,40 @@ class _Container:
     doubtful: bool = False
     # Named like comments or related pages.
     following: bool = False
+    # In an article, with a name that may mean a side part or the text's subject.
+    unclear: bool = False
     # Holds the page's heading, an article or the main element.
     telling: bool = False
     chars: int = 0
 
 
+def _names_a_side_part(value: str) -> bool:
+    """Whether some name in a class, id or role holds nothing but side words: ``related-posts``, not ``related-work``."""
+    for name in value.split():
+        rest = [word for word in re.split(r"[\W_]+", _ASIDE_WORD.sub(" ", name).lower()) if word and not word.isdigit()]
+        if _ASIDE_WORD.search(name) and all(word in _PLACE_WORDS for word in rest):
+            return True
+    return False
+
+
 def _container(tag: str, rest: str, number: int, parent: int, around: _Container) -> _Container:
     """The container that a start tag opens; headers inside an article are text."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _CLASS.finditer(rest)}
     classes = ".".join(found.get("class", "").split())
     article = around.article or (number if tag in ("article", "main") else 0)
     words = {m["word"].lower() for value in found.values() for m in _ASIDE_WORD.finditer(value)} if tag not in _PAGE else set()
+    if article:
+        words -= {"header"}
+    certain = not article or any(map(_names_a_side_part, found.values()))
     return _Container(
         tag,
         f"{around.path}>{tag}.{classes}" if classes else f"{around.path}>{tag}",
         parent,
         article,
         beside=around.beside or (tag in _ASIDE and not (tag == "header" and article)),
-        doubtful=tag == "form" or bool(words - {"header"} if article else words),
+        doubtful=tag == "form" or bool(words) and certain,
         following=any(map(_FOLLOWING.search, found.values())),
+        unclear=around.unclear or bool(words) and not certain,
     )
 
 
@@ -137,11 +161,12 @@ def _shown(containers: list[_Container]) -> list[bool]:
         containers[max(wrappers, key=inside.__getitem__)].doubtful = False
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str, str, int]]]:
+def page_blocks(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str, str, int, bool]]]:
     """Containers outside side parts, and the text blocks in them.
 
-    Containers are given as (path, article) and blocks as (path, text, article), where
-    article numbers the outermost article or main element around them, or is 0.
+    Containers are given as (path, article) and blocks as (path, text, article, unclear),
+    where article numbers the outermost article or main element around them, or is 0.
+    An unclear block is in a part of an article that the host's template has to judge.
     """
     blocks, words = [], []
     containers = [_Container("", "", 0, 0)]
@@ -182,7 +207,7 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str
     close()
     shown = _shown(containers)
     paths = [(c.path, c.article) for s, c in zip(shown[1:], containers[1:]) if s]
-    return paths, [(containers[i].path, text, containers[i].article) for i, text in blocks if shown[i]]
+    return paths, [(containers[i].path, text, containers[i].article, containers[i].unclear) for i, text in blocks if shown[i]]
 
 
 def _text_hash(text: str) -> int:
@@ -192,22 +217,23 @@ def _text_hash(text: str) -> int:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page and container path: how often it occurs and the characters of text inside it.
 
-    The whole page has an empty path.  Texts outside articles come as rows of their
-    own, with a hash and no path.
+    The whole page has an empty path.  Texts outside articles and in unclear parts come
+    as rows of their own, with a hash and no path.
     """
     for batch in batches:
         rows = []
         for host, html, page in zip(*(batch[c].to_pylist() for c in ("host", "html", "page"))):
             paths, blocks = page_blocks(html)
             inside: Counter = Counter()
-            for path, text, _ in blocks:
+            for path, text, *_ in blocks:
                 inside[""] += len(text)
                 while path:
                     inside[path] += len(text)
                     path = path.rpartition(">")[0]
             seen = Counter(["", *(path for path, _ in paths)])
             rows += [(host, path, None, page, times, inside[path]) for path, times in seen.items()]
-            rows += [(host, None, text, page, 1, 0) for text in {_text_hash(t) for _, t, article in blocks if not article}]
+            texts = Counter(_text_hash(text) for _, text, article, unclear in blocks if not article or unclear)
+            rows += [(host, None, text, page, times, 0) for text, times in texts.items()]
         if rows:
             kinds = (pa.string(), pa.string(), *[pa.int64()] * 4)
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
@@ -215,10 +241,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_slots(pages: DataFrame, run: RunFolder) -> DataFrame:
-    """``host, slot, repeated`` for the pages of each host (``host, html``).
+    """``host, slot, repeated, framed`` for the pages of each host (``host, html``).
 
     ``slot`` is the container path that holds most of the text, and ``repeated`` has the
-    hashes of texts outside articles that half of the host's pages share.
+    hashes of texts that half of the host's pages share.  ``framed`` texts belong to the
+    template: they are in one valid class with a container, so that they come and go
+    with it, be it on every page or on one in a hundred.
     """
     seen = pages.withColumn("page", F.xxhash64("html")).mapInArrow(
         _occurrences, "host string, path string, text long, page long, seen long, chars long"
@@ -241,7 +269,11 @@ def main_slots(pages: DataFrame, run: RunFolder) -> DataFrame:
     depth = F.size(F.split("path", ">"))
     slots = slots.groupBy("host").agg(F.max_by("path", F.struct(depth, "chars", "path")).alias("slot"))
     common = tokens.where("path IS NULL").join(totals, "host").where(F.col("pages") >= F.col("all_pages") * REPEATED_SHARE)
-    return slots.join(common.groupBy("host").agg(F.collect_list("text").alias("repeated")), "host", "left")
+    common = common.groupBy("host").agg(F.collect_list("text").alias("repeated"))
+    framed = tokens.where("path IS NULL AND most = 1").join(valid.select("host", "vector").distinct(), ["host", "vector"])
+    framed = framed.join(totals, "host").where(F.col("pages") >= F.col("all_pages") * OPTIONAL_SHARE)
+    framed = framed.groupBy("host").agg(F.collect_list("text").alias("framed"))
+    return slots.join(common, "host", "left").join(framed, "host", "left")
 
 
 def _part(path: str, slot: str) -> str:
@@ -251,13 +283,14 @@ def _part(path: str, slot: str) -> str:
     return ">".join(names[: same + 1])
 
 
-def _main_text(html: str | None, slot: str | None, repeated: set[int]) -> str:
+def _main_text(html: str | None, slot: str | None, repeated: set[int], framed: set[int]) -> str:
     """The text of a page's main slot and of all that belongs to it.
 
     That is the article or main element around the slot.  Without any, it is every
     part of the page with a text that the host's pages do not share.
     """
     paths, blocks = page_blocks(html)
+    blocks = [(path, text, article) for path, text, article, unclear in blocks if not (unclear and _text_hash(text) in framed)]
     articles = dict(paths)
     # A page without its host's main slot is laid out differently: all its text counts.
     if slot in articles:
@@ -273,9 +306,9 @@ def _main_text(html: str | None, slot: str | None, repeated: set[int]) -> str:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = zip(*(batch[c].to_pylist() for c in ("html", "slot", "repeated")))
-        texts = [_main_text(html, slot, set(repeated or ())) for html, slot, repeated in pages]
-        kept = [i for i, name in enumerate(batch.schema.names) if name not in ("html", "slot", "repeated")]
+        pages = zip(*(batch[c].to_pylist() for c in ("html", "slot", "repeated", "framed")))
+        texts = [_main_text(html, slot, set(repeated or ()), set(framed or ())) for html, slot, repeated, framed in pages]
+        kept = [i for i, name in enumerate(batch.schema.names) if name not in ("html", "slot", "repeated", "framed")]
         names = [batch.schema.names[i] for i in kept]
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())], names=[*names, "text"])
 
@@ -292,7 +325,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # A host may hold a large share of all pages, so its pages meet its slot in several tasks.
     parts = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
     placed = parts.join(slots.withColumn("part", each_of(PARTS)), ["host", "part"], "left")
-    placed = placed.select("page_id", "url", "html", "slot", "repeated")
+    placed = placed.select("page_id", "url", "html", "slot", "repeated", "framed")
     schema = StructType([placed.schema["page_id"], placed.schema["url"], StructField("text", StringType())])
     return placed.mapInArrow(_extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -76,3 +76,21 @@ def test_whole_articles_whatever_their_parts(spark):
 
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_subjects_named_like_side_parts_stay_unless_the_template_has_them(spark):
+    for name in ('section class="related-work"', 'div class="social-policy"', 'div id="market-share"', 'div class="banner-image-caption"'):
+        part = f"<{name}><p>Own words N</p></{name.split()[0]}>"
+        assert texts_of(spark, f"<body><article><h1>Title N</h1>{part}<p>End N</p></article></body>") == {"Title N\n\nOwn words N\n\nEnd N"}, name
+        fixed = part.replace(" N", "")
+        assert texts_of(spark, f"<body><article><h1>Title N</h1>{fixed}<p>End N</p></article></body>") == {"Title N\n\nEnd N"}, name
+    side = '<div class="share-buttons"><p>Send N</p></div><ul></ul><div class="related posts"><p>See N</p></div>'
+    assert texts_of(spark, f"<body><article><h1>Title N</h1>{side}<p>End N</p></article></body>") == {"Title N\n\nEnd N"}
+
+
+def test_classes_tell_template_from_repeated_words(spark):
+    layout = '<body><article><h1>Title {0}</h1><div class="market-share"><p>{1}</p></div></article></body>'
+    # Half of the pages say the same in a part that all pages have, so it is not in the part's class.
+    rows = [(i, "http://g.net/", layout.format(i, "Shares fell." if i % 2 else f"Shares rose by {i}.")) for i in range(8)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n")[1:] for r in found} == {i: ["Shares fell." if i % 2 else f"Shares rose by {i}."] for i in range(8)}
