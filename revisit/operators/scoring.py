@@ -38,19 +38,8 @@ def _with_statistics(rows: DataFrame, name: str, statistics: Column, within: Seq
     return rows.join(rows.groupBy(*within).agg(statistics.alias(name)), list(within))
 
 
-def hygiene_index(
-    history: DataFrame,
-    weight_score: float = 0.4,
-    weight_critical: float = 0.5,
-    weight_violation_count: float = 0.1,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``score_filled``, ``hygiene_index_raw`` and ``hygiene_index``.
-
-    Null violation counts are taken as 0 for scaling only; the stored columns
-    are unchanged.  If every score is null, so are all three new columns.  With
-    ``within`` (columns that are never null), each of its values is scored by itself.
-    """
+def _measured(history: DataFrame, within: Sequence[str]) -> tuple[DataFrame, Column, list[Column]]:
+    """The history with its statistics in ``_stats``, the filled score, and the three scaled measures."""
     crit = F.coalesce(F.col("critical_violations"), F.lit(0)).cast("double")
     viol = F.coalesce(F.col("violation_count"), F.lit(0)).cast("double")
     statistics = F.struct(
@@ -63,14 +52,34 @@ def hygiene_index(
         F.min(viol).alias("v_lo"),
         F.max(viol).alias("v_hi"),
     )
-    staged = _with_statistics(history, "_stats", statistics, within)
     st = F.col("_stats")
     filled = F.coalesce(F.col("score"), st["median"])
-    raw = (
-        F.lit(weight_score) * _scale(filled, st["s_lo"], st["s_hi"])
-        + F.lit(weight_critical) * _scale(crit, st["c_lo"], st["c_hi"])
-        + F.lit(weight_violation_count) * _scale(viol, st["v_lo"], st["v_hi"])
-    )
+    scaled = [_scale(filled, st["s_lo"], st["s_hi"]), _scale(crit, st["c_lo"], st["c_hi"]), _scale(viol, st["v_lo"], st["v_hi"])]
+    return _with_statistics(history, "_stats", statistics, within), filled, scaled
+
+
+def scaled_measures(history: DataFrame) -> DataFrame:
+    """Add ``score_scaled``, ``critical_scaled`` and ``count_scaled``, the measures that the index weighs."""
+    staged, _, scaled = _measured(history, ())
+    names = ("score_scaled", "critical_scaled", "count_scaled")
+    return staged.select("*", *[c.alias(n) for n, c in zip(names, scaled)]).drop("_stats")
+
+
+def hygiene_index(
+    history: DataFrame,
+    weight_score: float = 0.4,
+    weight_critical: float = 0.5,
+    weight_violation_count: float = 0.1,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``score_filled``, ``hygiene_index_raw`` and ``hygiene_index``.
+
+    Null violation counts are taken as 0 for scaling only; the stored columns
+    are unchanged.  If every score is null, so are all three new columns.  With
+    ``within`` (columns that are never null), each of its values is scored by itself.
+    """
+    staged, filled, (score, critical, count) = _measured(history, within)
+    raw = F.lit(weight_score) * score + F.lit(weight_critical) * critical + F.lit(weight_violation_count) * count
     with_raw = staged.withColumn("score_filled", filled.cast("double")).withColumn("hygiene_index_raw", raw).drop("_stats")
     bounds = F.struct(F.min("hygiene_index_raw").alias("lo"), F.max("hygiene_index_raw").alias("hi"))
     rs = F.col("_raw_stats")
