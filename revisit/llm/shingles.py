@@ -19,7 +19,7 @@ _PLACE = np.array(
     dtype=np.uint64,
 )
 # Shingles whose coordinates are computed together; keeps the work in the CPU's cache.
-_BLOCK = 512
+_BLOCK = 128
 
 
 def words(text: str | None) -> list[bytes]:
@@ -29,7 +29,11 @@ def words(text: str | None) -> list[bytes]:
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit shingle hashes of a text (empty if it has no words)."""
-    found = words(text)
+    return shingles_of(words(text))
+
+
+def shingles_of(found: list[bytes]) -> np.ndarray:
+    """The shingle set of a text that is already split into words."""
     if len(found) < WIDTH:
         return np.array([xxh3_64_intdigest(b" ".join(found))] if found else [], dtype=np.uint64)
     hashed = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
@@ -59,9 +63,10 @@ def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     place, and a coordinate is the smallest value that the set takes under it.
     """
     scattered = _permute(shingles.astype(np.uint32) ^ np.uint32(0x5BD1E995))
-    shifts = np.arange(size, dtype=np.uint32)[:, None]
+    shifts = np.arange(size, dtype=np.uint32)
     lowest = np.full(size, 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(scattered), _BLOCK):
-        values = _permute(scattered[None, start : start + _BLOCK] + shifts)
-        np.minimum(lowest, values.min(axis=1), out=lowest)
+        # A row per shingle, so that the minimum runs over whole rows.
+        values = _permute(scattered[start : start + _BLOCK, None] + shifts)
+        np.minimum(lowest, values.min(axis=0), out=lowest)
     return lowest
