@@ -19,17 +19,18 @@ exact copies cost nothing, since a class counts once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from revisit.llm.components import connected_components
-from revisit.llm.shingles import shingle_set, signature
+from revisit.llm.shingles import shingle_set, shingles_of, signature, words
 from revisit.sources.storage import RunFolder
 from revisit.sources.tables import read_table
 
@@ -48,21 +49,24 @@ def band_count(percent: int) -> int:
 
 
 def _features(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Function giving each text's shingle count, the hash of its shingle set and its band hashes."""
+    """Function replacing ``text`` by its word count, its shingle count, the hash of its shingle set and its band hashes."""
 
     def run(batches):
         for batch in batches:
-            sizes, contents, bands = [], [], []
+            lengths, sizes, contents, bands = [], [], [], []
             for text in batch["text"].to_pylist():
-                shingles = shingle_set(text)
+                found = words(text)
+                shingles = shingles_of(found)
+                lengths.append(len(found))
                 sizes.append(len(shingles))
                 contents.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 # The band's number seeds its hash, so equal rows of different bands stay apart.
                 lowest = signature(shingles, n_bands * ROWS).reshape(n_bands, ROWS) if len(shingles) else []
                 hashes = [xxh3_64_intdigest(row.tobytes(), seed=i) for i, row in enumerate(lowest)]
                 bands.append(np.array(hashes, dtype=np.uint64).view(np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch["doc"], *columns], names=["doc", "n_shingles", "content", "bands"])
+            made = [pa.array(lengths, pa.int64()), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            kept = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *made], names=[*kept.schema.names, "n_words", "n_shingles", "content", "bands"])
 
     return run
 
@@ -122,23 +126,31 @@ def _linker(percent: int):
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, run: RunFolder | None = None
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    percent: int = 85,
+    run: RunFolder | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, n_words, content`` for every row of ``docs``, and its ``keep`` columns.
 
     Two documents are linked when their shingle sets share at least ``percent``
     percent of their union; a component holds all documents reachable over
     links, is named by its smallest id, and keeps that document.  Texts that are
     null, empty or only white space have no shingles and are linked with
     nothing.  Rows that share an id are one document with several texts; a row
-    with a null id cannot be named, so it joins no group and is kept.  Other
-    columns are ignored.
+    with a null id cannot be named, so it joins no group and is kept.  ``content``
+    is a hash of the shingle set, null without words.  Columns not named are ignored.
     """
     run = run or RunFolder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    features = run.keep(
-        texts.mapInArrow(_features(band_count(percent)), "doc long, n_shingles long, content binary, bands array<long>"), "features"
-    )
+    # In one struct, so that no kept column clashes with those made here.
+    carried = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("carried")] if keep else []
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *carried)
+    made = [("n_words", LongType()), ("n_shingles", LongType()), ("content", BinaryType()), ("bands", ArrayType(LongType()))]
+    schema = StructType([f for f in rows.schema if f.name != "text"] + [StructField(*m) for m in made])
+    features = run.keep(rows.mapInArrow(_features(band_count(percent)), schema), "features")
     named = features.where("content IS NOT NULL AND doc IS NOT NULL")
     classes = run.keep(
         named.groupBy("content").agg(F.min("doc").alias("node"), F.any_value("bands").alias("bands")), "classes"
@@ -183,6 +195,9 @@ def near_duplicates(
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept"),
+        "n_words",
+        "content",
+        *[F.col("carried")[c].alias(c) for c in keep],
     )
 
 
@@ -204,4 +219,4 @@ def without_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and which document of each group to keep."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("content")

@@ -104,12 +104,11 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(_packer(capacity), schema)
 
 
-def sized(docs: DataFrame, row: Column | None = None, compared: Column | None = None) -> DataFrame:
+def sized(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """The columns that packing needs, from ``doc_id, text, source``.
 
     Copies of a text, case and white space aside, share a cluster.  ``row`` numbers
     the rows; by default they are numbered here, so store the result before use.
-    Where ``compared`` is given, only the rows it is true for get a cluster.
     """
     words = F.trim(F.regexp_replace(F.lower("text"), r"[\x20\x09-\x0D]+", " "))
     cluster = F.when(F.length(words) > 0, F.xxhash64(words))
@@ -118,7 +117,7 @@ def sized(docs: DataFrame, row: Column | None = None, compared: Column | None =
         F.col("doc_id").cast("long").alias("doc_id"),
         word_count("text").alias("size"),
         "source",
-        (cluster if compared is None else F.when(compared, cluster)).alias("cluster"),
+        cluster.alias("cluster"),
     )
 
 
@@ -152,9 +151,9 @@ def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     Near-duplicates, from 80 percent of shared shingles on, never share a sequence.
     """
     run, docs = RunFolder(spark, "packing"), read_table(spark, data_dir, "documents")
-    # All rows of an id are in one group; only rows without an id need the cluster of their text.
-    sizes = run.keep(sized(docs, compared=F.col("doc_id").isNull()), "sizes")
-    groups = near_duplicates(docs, percent=80).where("doc_id IS NOT NULL AND n_shingles > 0")
-    groups = groups.groupBy("doc_id").agg(F.xxhash64(F.min("component_id")).alias("group"))
-    grouped = sizes.join(groups.hint("merge"), "doc_id", "left").withColumn("cluster", F.coalesce("group", "cluster")).drop("group")
+    numbered = docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row"))
+    found = near_duplicates(numbered, percent=80, keep=("row", "source"))
+    # Rows without an id are in no group, so they are compared by their shingles alone; texts without words are copies of nothing.
+    group = F.when(F.col("component_id").isNotNull(), F.xxhash64("component_id")).otherwise(F.xxhash64("content"))
+    grouped = found.select("row", "doc_id", F.col("n_words").alias("size"), "source", F.when(F.col("n_words") > 0, group).alias("cluster"))
     return pack_documents(run.keep(grouped, "clusters")).drop("row")
