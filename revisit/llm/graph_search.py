@@ -1,7 +1,11 @@
 """Approximate nearest neighbours with robust-pruned directed graphs, one per shard.
 
-Vectors are dealt at random into shards of about ``SHARD``.  In each shard, greedy
-searches over the graph so far propose neighbours for every vector, and pruning
+Vectors are dealt at random into shards, whose graphs are built once and stored.
+The number of shards stops growing at ``SHARDS``, from where on the shards grow, so
+that a query walks the same number of graphs however many vectors there are; only
+shards of ``LARGEST`` vectors, which one task can hold, make it grow again.
+
+In each shard, greedy searches over the graph so far propose neighbours for every vector, and pruning
 keeps the nearest ones that no kept neighbour covers: a candidate goes when a
 kept one is ``RELAX`` times nearer to it than the vector itself.  Links are also
 added backwards and pruned again.  A query walks every shard's graph with a beam
@@ -22,8 +26,10 @@ from revisit.llm.vectors import best_of, each_of, matrix, ranked, usable_vectors
 from revisit.sources.storage import RunFolder
 from revisit.sources.tables import read_table
 
-# Vectors of a shard, queries that walk it in one task, links of a node.
-SHARD, TOGETHER, LINKS = 8192, 4096, 32
+# Vectors of a shard while there are few shards, then the number of shards, then vectors of a shard again.
+SHARD, SHARDS, LARGEST = 8192, 24, 1 << 17
+# Queries that walk a graph in one task at least, links of a node.
+TOGETHER, LINKS = 4096, 32
 # Width of the beam while building and while searching, nodes opened in one step.
 BUILD_BEAM, BEAM, OPENED = 64, 192, 8
 RELAX, ROUNDS = 1.2, 2
@@ -68,6 +74,8 @@ def prune(nodes: np.ndarray, own: np.ndarray, near: np.ndarray) -> np.ndarray:
     near[near == own[:, None]] = -1
     points = nodes[near]
     away = np.where(near < 0, np.inf, ((points - nodes[own][:, None]) ** 2).sum(axis=2))
+    squares = (points**2).sum(axis=2)
+    apart = squares[:, :, None] + squares[:, None, :] - 2 * (points @ points.transpose(0, 2, 1))
     kept = np.full((len(own), LINKS), -1)
     for place in range(LINKS):
         nearest = away.argmin(axis=1)
@@ -75,8 +83,7 @@ def prune(nodes: np.ndarray, own: np.ndarray, near: np.ndarray) -> np.ndarray:
         if not alive.any():
             break
         kept[:, place] = np.where(alive, near[rows, nearest], -1)
-        covered = ((points - points[rows, nearest][:, None]) ** 2).sum(axis=2) * RELAX**2 <= away
-        away[covered] = np.inf
+        away[apart[rows, nearest] * RELAX**2 <= away] = np.inf
         away[rows, nearest] = np.inf
     return kept
 
@@ -111,35 +118,54 @@ def _lifted(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]]).astype(np.float32)
 
 
+def _builder(k: int):
+    """Function building the graph of one shard: a row for each distinct vector, with its ids and links."""
+
+    def graph_rows(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("vec_id")
+        ids = shard["vec_id"].to_numpy()
+        distinct, node = np.unique(matrix(shard["vector"]), axis=0, return_inverse=True)
+        # Ids of each distinct vector, in order; more than k + 1 copies can't all be among the best.
+        order = np.argsort(node.ravel(), kind="stable")
+        copies = [ids[c[: k + 1]] for c in np.split(order, np.cumsum(np.bincount(node.ravel()))[:-1])]
+        graph, start = build(_lifted(distinct))
+        nodes = np.arange(len(distinct))
+        columns = {"node": nodes, "is_start": np.isin(nodes, start), "vec_ids": copies, "vector": list(distinct), "links": list(graph)}
+        return pd.DataFrame({"shard": shard["shard"].iloc[0], **columns})
+
+    return graph_rows
+
+
 def _searcher(k: int):
-    """Function building the graph of one shard and walking it for the queries of a task."""
+    """Function walking the graph of one shard for the queries of a task."""
 
     def search(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(queries) and len(shard):
-            shard, queries = shard.sort_values("vec_id"), queries.sort_values("query_id")
-            ids, vectors = shard["vec_id"].to_numpy(), matrix(shard["vector"])
-            distinct, node = np.unique(vectors, axis=0, return_inverse=True)
-            # Ids of each distinct vector, in order; more than k + 1 copies can't all be among the best.
-            order = np.argsort(node.ravel(), kind="stable")
-            copies = [c[: k + 1] for c in np.split(order, np.cumsum(np.bincount(node.ravel()))[:-1])]
-            nodes = _lifted(distinct)
-            graph, start = build(nodes)
+            shard, queries = shard.sort_values("node"), queries.sort_values("query_id")
+            copies, vectors, graph = shard["vec_ids"].to_list(), matrix(shard["vector"]), matrix(shard["links"])
+            nodes, start = _lifted(vectors), np.flatnonzero(shard["is_start"])
             for begin in range(0, len(queries), 256):
                 part = queries.iloc[begin : begin + 256]
                 wanted = matrix(part["vector"])
                 lifted = np.hstack([wanted, np.zeros((len(part), 1))]).astype(np.float32)
                 found, _ = walk(graph, nodes, lifted, start, BEAM)
                 for query, vector, near in zip(part["query_id"], wanted, found):
-                    at = np.concatenate([copies[n] for n in near[near >= 0]])
-                    at = at[ids[at] != query]
-                    scores = np.array([vectors[i] @ vector for i in at])
-                    rows += [(query, ids[at[i]], scores[i]) for i in best_of(scores, ids[at], k)]
+                    near = near[near >= 0]
+                    ids = np.concatenate([copies[n] for n in near])
+                    scores = np.repeat([vectors[n] @ vector for n in near], [len(copies[n]) for n in near])
+                    scores[ids == query] = -np.inf
+                    rows += [(query, ids[i], scores[i]) for i in best_of(scores, ids, k)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
     return search
 
 
+def shard_count(vectors: int) -> int:
+    """Number of shards that so many vectors are dealt into."""
+    return max(1, min(-(-vectors // SHARD), max(SHARDS, -(-vectors // LARGEST))))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: about the k largest inner products of each query vector.
 
@@ -147,19 +173,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     condition on it.  Scores are exact; some of the true neighbours may be missed.
     A query's own id is no candidate of it; ties go to the smaller id.
     """
-    kept = RunFolder(vectors.sparkSession, "graph-search").keep(vectors, "vectors")
+    run = RunFolder(vectors.sparkSession, "graph-search")
+    kept = run.keep(vectors, "vectors")
     queries = kept.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("vector"))
-    shards = max(1, -(-kept.count() // SHARD))
-    slots = max(1, -(-queries.count() // TOGETHER))
+    count = kept.count()
+    shards = shard_count(count)
+    # A task takes about as many queries as its graph has vectors, so graphs are copied only for many queries.
+    slots = max(1, -(-queries.count() // max(TOGETHER, count // shards)))
+    # More partitions than groups, so that few groups share a task.
+    dealt = kept.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards))).repartition(4 * shards, "shard")
+    graph_type = "shard long, node int, is_start boolean, vec_ids array<long>, vector array<double>, links array<int>"
+    graphs = run.keep(dealt.groupBy("shard").applyInPandas(_builder(k), graph_type), "graphs")
+
     left = queries.select(
         "*", F.pmod(F.xxhash64("query_id"), F.lit(slots)).alias("slot"), each_of(shards).alias("shard")
     )
-    right = kept.select(
-        "*", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).alias("shard"), each_of(slots).alias("slot")
-    )
+    right = graphs.select("*", each_of(slots).alias("slot"))
+    groups = 4 * shards * slots
     found = (
-        left.groupBy("shard", "slot")
-        .cogroup(right.groupBy("shard", "slot"))
+        left.repartition(groups, "shard", "slot").groupBy("shard", "slot")
+        .cogroup(right.repartition(groups, "shard", "slot").groupBy("shard", "slot"))
         .applyInPandas(_searcher(k), "query_id long, vec_id long, score double")
     )
     return ranked(found, k)

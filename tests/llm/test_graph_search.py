@@ -33,6 +33,29 @@ def test_recall_and_scores(spark, monkeypatch, shard, lengths):
     assert len(by_query) == 100 and hits >= 0.95 * 2000
 
 
+def test_each_graph_is_built_once(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "SHARD", 100)
+    monkeypatch.setattr(graph_search, "SHARDS", 3)
+    monkeypatch.setattr(graph_search, "TOGETHER", 10)
+    built = spark.sparkContext.accumulator(0)
+    build = graph_search.build
+
+    def counted(nodes):
+        built.add(len(nodes))
+        return build(nodes)
+
+    monkeypatch.setattr(graph_search, "build", counted)
+    vectors = np.random.default_rng(2).normal(size=(900, 8))
+    table = usable_vectors(spark.createDataFrame([(i, [float(x) for x in v], "") for i, v in enumerate(vectors)], SCHEMA))
+    # All vectors are queries, so every graph is walked by several tasks.
+    assert nearest_neighbours(table, "true", 5).count() == 900 * 5
+    assert built.value == 900
+
+
+def test_shards_grow_before_their_number():
+    assert [graph_search.shard_count(n) for n in (0, 8192, 8193, 600_000, 3_000_000, 13_000_000)] == [1, 1, 2, 24, 24, 100]
+
+
 def test_few_and_no_vectors(spark):
     table = usable_vectors(spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [3.0, 1.0], ""), (2, [1.0, 2.0], "")], SCHEMA))
     found = nearest_neighbours(table, "vec_id = 0", 20).collect()
