@@ -6,10 +6,11 @@ import csv
 import datetime as dt
 import io
 
+import pyarrow as pa
 import pytest
 
 from revisit.functions import NULL_TOKENS
-from revisit.sources.pages import EXPORT_FIELDS, land_pages, page_headers, parse_pages
+from revisit.sources.pages import EXPORT_FIELDS, land_pages, page_headers, page_splitter, parse_pages
 from revisit.sources.sinks import read_csv, write_csv
 
 PAGE_SCHEMA = (
@@ -113,3 +114,13 @@ def test_csv_page_files(spark, tmp_path):
     assert rows[0]["violation_description"] == "Line one\nline two"
     assert rows[2]["grade"] == "C" and rows[2]["score"] is None and rows[2]["camis"] == "3"
     assert rows[4]["camis"] == "5"
+
+
+def test_records_are_handed_back_in_small_parts():
+    # Made-up pages, one of them much longer than the others.
+    bodies = ["a,b\n" + "1,x\n" * n for n in (50_000, 3, 20_000)]
+    pages = pa.RecordBatch.from_pydict({"page_id": [0, 1, 2], "download_id": [7] * 3, "request_offset": [0, 1, 2], "body": bodies})
+    parts = list(page_splitter()(iter([pages])))
+    assert max(part.num_rows for part in parts) < 15_000
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [(r["page_id"], r["line_in_page"]) for r in rows] == [(p, i) for p, n in enumerate((50_000, 3, 20_000)) for i in range(n + 1)]
