@@ -51,6 +51,12 @@ def test_duplicate_report(rows):
     assert got["republished"] == (2, 2)
 
 
+def test_duplicate_report_shuffles_no_full_rows(rows):
+    plan = duplicate_rows_report(rows)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("dba#" in line for line in exchanges)
+
+
 def test_latest_profile(rows):
     prof = {r["camis"]: r for r in latest_profile(rows, fields=("dba",)).collect()}
     assert prof["1"]["dba"] == "New name"
