@@ -130,7 +130,18 @@ def _ntz(value):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def late_rows(batch: DataFrame, state: dict | None, slack_days: int = 30) -> tuple[DataFrame, DataFrame]:
+def _dated(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("_d", parse_timestamp("inspection_date")).where(F.col("_d").isNotNull())
+
+
+def landing_maxima(batch: DataFrame) -> DataFrame:
+    """``landed_at, _m``: the greatest parsed visit date of each landing instant."""
+    return _dated(batch).groupBy("landed_at").agg(F.max("_d").alias("_m"))
+
+
+def late_rows(
+    batch: DataFrame, state: dict | None, slack_days: int = 30, maxima: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Late rows of one batch and the state after it.
 
     ``high`` of a row is the greatest parsed visit date among rows landed at a
@@ -139,9 +150,12 @@ def late_rows(batch: DataFrame, state: dict | None, slack_days: int = 30) -> tup
     date lies more than ``slack_days`` days before ``high``.  Per-instant
     maxima are carried forward in two levels (day, then instant within the
     day), so only one row per landing day is ever ordered globally.
+
+    ``maxima`` are the batch's ``landing_maxima``.  They are read several times, so
+    store them for a large batch; otherwise each read goes through the batch again.
     """
-    dated = batch.withColumn("_d", parse_timestamp("inspection_date")).where(F.col("_d").isNotNull())
-    instants = dated.groupBy("landed_at").agg(F.max("_d").alias("_m")).withColumn("_day", F.to_date("landed_at"))
+    dated = _dated(batch)
+    instants = (landing_maxima(batch) if maxima is None else maxima).withColumn("_day", F.to_date("landed_at"))
     days = instants.groupBy("_day").agg(F.max("_m").alias("_dm"))
     # One row per landing day in the batch.
     days = days.withColumn(
@@ -194,16 +208,19 @@ def late_row_stream(
     """Route rows that land well after later visits were seen to a side table."""
     marks = BatchVersions(os.path.join(state_dir, "high_water"))
     side = BatchVersions(os.path.join(state_dir, "late"))
+    maxima = BatchVersions(os.path.join(state_dir, "landing_maxima"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = marks.before(spark, batch_id)
         row = prev.first() if prev is not None else None
         state = row.asDict() if row is not None else None
-        late, new_state = late_rows(batch, state, slack_days)
+        maxima.write(landing_maxima(batch), batch_id)
+        late, new_state = late_rows(batch, state, slack_days, spark.read.parquet(maxima.path(batch_id)))
         side.write(late, batch_id)
         marks.write(new_state, batch_id)
         marks.prune(spark, batch_id)
+        maxima.prune(spark, batch_id)
 
     return _start(rows.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 

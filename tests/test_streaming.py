@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revisit.operators.cleaning import clean_records
 from revisit.operators.history import establishment_history
 from revisit.operators.upsert import latest_versions
-from revisit.streaming import BatchVersions, history_stream, late_rows, read_landing, upsert_stream
+from revisit.streaming import BatchVersions, history_stream, late_row_stream, late_rows, read_landing, upsert_stream
 
 D = dt.datetime
 SCHEMA = (
@@ -85,6 +85,23 @@ def test_late_rows_across_batches(spark):
     assert got == brute_force_late(ordered)
 
 
+def test_late_row_stream_reads_each_batch_twice(spark, tmp_path):
+    rows, landing, work = made_up_rows(), str(tmp_path / "landing"), str(tmp_path / "work")
+    df = land(spark, rows, landing)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    counted = read_landing(spark, landing, df.schema, 1).withColumn("inspection_date", seen.asNondeterministic()("inspection_date"))
+    late_row_stream(counted, work, os.path.join(work, "ckpt")).awaitTermination()
+    late = BatchVersions(os.path.join(work, "late")).all_batches(spark)
+    assert {(r["source_page"], r["source_line"]): r["lateness_days"] for r in late.collect()} == brute_force_late(rows)
+    assert read.value <= 2 * len(rows)
+
+
 def test_history_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     df = land(spark, made_up_rows(), landing)
