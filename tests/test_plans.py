@@ -101,6 +101,13 @@ def test_plans_stay_in_the_jvm(spark, small_dir, query):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_assigned_zips_need_no_other_columns(spark, small_dir):
+    from revisit.plans import common
+
+    plan = plan_text(common.cleaned(spark, small_dir).select("camis", "zipcode"))
+    assert "latitude" in plan and "building" not in plan
+
+
 @pytest.mark.parametrize("query", [visits.area_month_summary, reports.closure_reopen_intervals, maps.map_layer])
 def test_results_do_not_depend_on_partitioning(spark, small_dir, query):
     before = spark.conf.get("spark.sql.shuffle.partitions")
