@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import re
 
 import pyarrow as pa
 import pytest
@@ -124,3 +125,15 @@ def test_records_are_handed_back_in_small_parts():
     assert max(part.num_rows for part in parts) < 15_000
     rows = pa.Table.from_batches(parts).to_pylist()
     assert [(r["page_id"], r["line_in_page"]) for r in rows] == [(p, i) for p, n in enumerate((50_000, 3, 20_000)) for i in range(n + 1)]
+
+
+def test_column_code_stays_compilable(spark):
+    # The JVM interprets methods of more than 8,000 bytes, which takes many times as long.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = land_pages(parse_pages(spark.createDataFrame(PAGES, PAGE_SCHEMA)))._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.explainString(mode))]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sizes and max(sizes) < 8000
