@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -127,6 +128,19 @@ def test_records_are_handed_back_in_small_parts():
     assert [(r["page_id"], r["line_in_page"]) for r in rows] == [(p, i) for p, n in enumerate((50_000, 3, 20_000)) for i in range(n + 1)]
 
 
+def test_long_page_is_read_without_copies_of_its_text():
+    # A made-up page of 20 million characters.
+    body = "a,b\n" + ("1," + "x" * 998 + "\n") * 20_000
+    page = pa.RecordBatch.from_pydict({"page_id": [0], "download_id": [7], "request_offset": [0], "body": [body]})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in page_splitter()(iter([page]))) == 20_001
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(body) / 2
+
+
 def test_column_code_stays_compilable(spark):
     # The JVM interprets methods of more than 8,000 bytes, which takes many times as long.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
